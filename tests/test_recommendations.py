@@ -1,0 +1,12 @@
+from bedcast.plans.recommendations import OVER_CAPACITY_RECOMMENDATIONS_SQL, over_capacity_recommendations
+from tests.conftest import assert_same_rows
+
+
+def test_over_capacity_matches_sql(spark, mid_dir):
+    df = over_capacity_recommendations(spark, mid_dir)
+    assert_same_rows(df, mid_dir, OVER_CAPACITY_RECOMMENDATIONS_SQL)
+
+
+def test_over_capacity_odd_rows(spark, odd_dir):
+    df = over_capacity_recommendations(spark, odd_dir)
+    assert_same_rows(df, odd_dir, OVER_CAPACITY_RECOMMENDATIONS_SQL)
