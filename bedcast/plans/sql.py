@@ -71,3 +71,19 @@ graded AS (
   FROM recs
 )
 """
+
+# The master table: kept lines with ratio, lags 1 and 7 and the seven-row rolling mean per series.
+MASTER_CTE = r"""
+master AS (
+  SELECT row_id, source_file, date, CAST(year(date) AS INTEGER) AS year, organization_name, shelter_name,
+    shelter_address, shelter_city, shelter_province, shelter_postal_code, facility_name, program_name, sector,
+    occupancy, capacity,
+    CASE WHEN capacity IS NULL OR occupancy IS NULL OR capacity = 0 THEN 0.0
+         ELSE occupancy::DOUBLE / capacity END AS occupancy_ratio,
+    coalesce(lag(occupancy, 1) OVER w, 0) AS occupancy_lag_1,
+    coalesce(lag(occupancy, 7) OVER w, 0) AS occupancy_lag_7,
+    avg(occupancy) OVER (w ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS occupancy_rolling_7
+  FROM lines
+  WINDOW w AS (PARTITION BY shelter_name, program_name ORDER BY date, source_file, row_id)
+)
+"""
