@@ -71,7 +71,7 @@ def scored_lines(lines: DataFrame, test_start: dt.date = TEST_START,
     is_test = F.col("date") >= F.lit(test_start)
     first_test = F.min(F.when(is_test, F.struct(*[F.col(c) for c in SERIES_ORDER], F.col("capacity").alias("cap"))))
     staged = lines.select(
-        "*",
+        *[c for c in lines.columns if c != "forecast"],
         (forecast if forecast is not None else seven_row_forecast()).alias("forecast"),
         is_test.alias("is_test"),
         (F.col("occupancy") - F.lag("occupancy", 1).over(w)).alias("influx"),
