@@ -2,10 +2,10 @@
 
 Changes to one facility must be applied in order (changed_at, then change_id), and whether a
 change applies depends on the state the earlier ones left (present? owned by the sender?).
-That is a small state machine per facility: the snapshot row and the changes are shuffled by
-facility_id and each facility's history is folded in one pandas call (``applyInPandas``).
-Different facilities never interact, so the work spreads over all facility keys; a large
-owner is spread over its many facilities.
+That is a small state machine per facility: the snapshot rows and the changes are shuffled by
+facility_id, sorted by facility and time, and each partition is folded in one sequential pass
+(``mapInPandas``). Different facilities never interact, so the work spreads over all facility
+keys; a large owner is spread over its many facilities.
 """
 
 from __future__ import annotations
@@ -57,57 +57,46 @@ def _given(v) -> bool:
     return v is not None and not (isinstance(v, float) and pd.isna(v)) and v != ""
 
 
-def fold_facility(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Fold one facility's snapshot row (``src`` = 'snapshot') and changes (``src`` = 'change')."""
-    snap = pdf[pdf["src"] == "snapshot"]
-    changes = pdf[pdf["src"] == "change"].drop_duplicates("change_id")
-    changes = changes.sort_values(["changed_at", "change_id"], kind="mergesort")
-    state = None
-    if len(snap):
-        s = snap.iloc[0]
-        state = {c: s[c] for c in REGISTRY_COLUMNS}
-        state["max_capacity"] = int(s["snap_capacity"])
-    rejected = []
-    for ch in changes.itertuples(index=False):
-        op, sender = ch.op, ch.owner_id
-        reason = None
-        if op == "create":
-            cap = valid_capacity(ch.max_capacity)
-            if state is not None:
-                reason = "already_present"
-            elif not (_given(ch.name) and _given(ch.address)) or cap is None:
-                reason = "invalid_create"
-            else:
-                state = {"facility_id": ch.facility_id, "owner_id": sender, "max_capacity": cap,
-                         "created_at": ch.changed_at, "updated_at": None}
-                for f in TEXT_FIELDS:
-                    v = getattr(ch, f)
-                    state[f] = v if _given(v) else ""
-        elif op in ("update", "delete"):
-            if state is None:
-                reason = "unknown_facility"
-            elif state["owner_id"] != sender:
-                reason = "not_owner"
-            elif op == "delete":
-                state = None
-            else:
-                for f in TEXT_FIELDS:
-                    v = getattr(ch, f)
-                    if _given(v):
-                        state[f] = v
-                cap = valid_capacity(ch.max_capacity)
-                if cap is not None:
-                    state["max_capacity"] = cap
-                state["updated_at"] = ch.changed_at
-        else:
-            reason = "unknown_op"
-        if reason is not None:
-            rejected.append({"kind": "rejected", "facility_id": ch.facility_id, "owner_id": sender,
-                             "change_id": ch.change_id, "op": op, "reject_reason": reason})
-    rows = list(rejected)
-    if state is not None:
-        rows.append({"kind": "facility", **state})
-    out = pd.DataFrame(rows, columns=[f.name for f in FOLD_SCHEMA.fields])
+def _apply(state: dict | None, ch: dict) -> tuple[dict | None, str | None]:
+    """Apply one change to a facility's state; returns the new state and a reject reason (or None)."""
+    op, sender = ch["op"], ch["owner_id"]
+    if op == "create":
+        cap = valid_capacity(ch["max_capacity"])
+        if state is not None:
+            return state, "already_present"
+        if not (_given(ch["name"]) and _given(ch["address"])) or cap is None:
+            return state, "invalid_create"
+        new = {"facility_id": ch["facility_id"], "owner_id": sender, "max_capacity": cap,
+               "created_at": ch["changed_at"], "updated_at": None}
+        for f in TEXT_FIELDS:
+            new[f] = ch[f] if _given(ch[f]) else ""
+        return new, None
+    if op in ("update", "delete"):
+        if state is None:
+            return state, "unknown_facility"
+        if state["owner_id"] != sender:
+            return state, "not_owner"
+        if op == "delete":
+            return None, None
+        new = dict(state)
+        for f in TEXT_FIELDS:
+            if _given(ch[f]):
+                new[f] = ch[f]
+        cap = valid_capacity(ch["max_capacity"])
+        if cap is not None:
+            new["max_capacity"] = cap
+        new["updated_at"] = ch["changed_at"]
+        return new, None
+    return state, "unknown_op"
+
+
+_IN_COLUMNS = ["src", "facility_id", "owner_id", *TEXT_FIELDS, "max_capacity", "snap_capacity", "created_at",
+               "updated_at", "change_id", "op", "changed_at"]
+_OUT_COLUMNS = [f.name for f in FOLD_SCHEMA.fields]
+
+
+def _frame(rows: list[dict]) -> pd.DataFrame:
+    out = pd.DataFrame(rows, columns=_OUT_COLUMNS)
     for f in FOLD_SCHEMA.fields:
         c = f.name
         if isinstance(f.dataType, TimestampType):
@@ -120,20 +109,68 @@ def fold_facility(pdf: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def _none(v):
+    if v is None or v is pd.NaT:
+        return None
+    if isinstance(v, float) and pd.isna(v):
+        return None
+    return v
+
+
+def scan_sorted(batches):
+    """Fold a partition sorted by (facility_id, snapshot first, changed_at, change_id), batch by batch.
+
+    The state of the facility being folded carries over from one Arrow batch to the next, so a
+    facility's history may span batches; memory holds one facility's state, not its history.
+    """
+    fid, state, last_change = None, None, None
+    for pdf in batches:
+        cols = [pdf[c].tolist() for c in _IN_COLUMNS]
+        out: list[dict] = []
+        for values in zip(*cols):
+            row = {c: _none(v) for c, v in zip(_IN_COLUMNS, values)}
+            if row["facility_id"] != fid:
+                if state is not None:
+                    out.append({"kind": "facility", **state})
+                fid, state, last_change = row["facility_id"], None, None
+            if row["src"] == "snapshot":
+                state = {c: row[c] for c in REGISTRY_COLUMNS}
+                state["max_capacity"] = int(row["snap_capacity"])
+                continue
+            if row["change_id"] == last_change:
+                continue
+            last_change = row["change_id"]
+            state, reason = _apply(state, row)
+            if reason is not None:
+                out.append({"kind": "rejected", "facility_id": row["facility_id"], "owner_id": row["owner_id"],
+                            "change_id": row["change_id"], "op": row["op"], "reject_reason": reason})
+        yield _frame(out)
+    if state is not None:
+        yield _frame([{"kind": "facility", **state}])
+
+
 def fold_changes(registry: DataFrame, changes: DataFrame) -> DataFrame:
-    """Final registry rows (``kind`` = 'facility') and changes not applied (``kind`` = 'rejected')."""
+    """Final registry rows (``kind`` = 'facility') and changes not applied (``kind`` = 'rejected').
+
+    Snapshot rows and changes are hash-partitioned by facility_id and sorted by facility, then
+    time; each partition is folded in one sequential pass (``mapInPandas``), so the cost is one
+    shuffle, one sort and a linear scan, whatever the number of facilities.
+    """
     snap = registry.select(
-        F.lit("snapshot").alias("src"), "facility_id", "owner_id", *TEXT_FIELDS,
+        F.lit("snapshot").alias("src"), F.lit(0).alias("phase"), "facility_id", "owner_id", *TEXT_FIELDS,
         F.lit(None).cast("string").alias("max_capacity"), F.col("max_capacity").alias("snap_capacity"),
         "created_at", "updated_at",
         F.lit(None).cast("long").alias("change_id"), F.lit(None).cast("string").alias("op"),
         F.lit(None).cast("timestamp").alias("changed_at"))
     ch = changes.select(
-        F.lit("change").alias("src"), "facility_id", "owner_id", *TEXT_FIELDS, "max_capacity",
-        F.lit(None).cast("long").alias("snap_capacity"),
+        F.lit("change").alias("src"), F.lit(1).alias("phase"), "facility_id", "owner_id", *TEXT_FIELDS,
+        "max_capacity", F.lit(None).cast("long").alias("snap_capacity"),
         F.lit(None).cast("timestamp").alias("created_at"), F.lit(None).cast("timestamp").alias("updated_at"),
         "change_id", "op", "changed_at")
-    return snap.unionByName(ch).groupBy("facility_id").applyInPandas(fold_facility, FOLD_SCHEMA)
+    parts = int(registry.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    ordered = (snap.unionByName(ch).repartition(parts, "facility_id")
+               .sortWithinPartitions("facility_id", "phase", "changed_at", "change_id"))
+    return ordered.mapInPandas(scan_sorted, FOLD_SCHEMA)
 
 
 def current_registry(folded: DataFrame) -> DataFrame:
