@@ -6,9 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# ASCII white space: space, tab, line feed, carriage return, vertical tab, form feed.
+WHITE_SPACE = " \t\n\r\x0b\x0c"
+
+
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing white space of any kind (``trim`` only removes spaces)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def blank_to_null(c: Column) -> Column:

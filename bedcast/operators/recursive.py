@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bedcast.operators.series import SERIES_KEY, SERIES_ORDER, whole_series
+from bedcast.operators.series import SERIES_KEY, SERIES_ORDER, series_look_back
 
 STEPS = 7
 INPUTS = 7
@@ -26,31 +26,27 @@ def window_mean(w: Column) -> Column:
 
 
 def last_inputs(lines: DataFrame, inputs: int = INPUTS) -> DataFrame:
-    """Per series with at least ``inputs`` lines: its last date and its last ``inputs`` occupancies, oldest first."""
-    order = Window.partitionBy(*SERIES_KEY).orderBy(*SERIES_ORDER)
-    latest_first = Window.partitionBy(*SERIES_KEY).orderBy(*[F.col(c).desc() for c in SERIES_ORDER])
-    staged = lines.select(
-        *SERIES_KEY, "date",
-        F.collect_list(F.struct(F.col("occupancy").cast("double").alias("x"))).over(
-            order.rowsBetween(-(inputs - 1), 0)).alias("w"),
-        F.row_number().over(latest_first).alias("back"),
-        F.count(F.lit(1)).over(whole_series()).alias("n"),
-    )
-    return staged.where((F.col("back") == 1) & (F.col("n") >= inputs)).select(
-        *SERIES_KEY, F.col("date").alias("last_date"), F.transform("w", lambda s: s.getField("x")).alias("w"))
+    """Per series with at least ``inputs`` lines: its last date and its last ``inputs`` occupancies, oldest first.
+
+    The look-back runs on the series (sliced when a series is very large); the last row of each
+    series is then picked with a partial-then-final ``max_by`` aggregate.
+    """
+    framed, _ = series_look_back(lines.select(*SERIES_KEY, *SERIES_ORDER, "occupancy"), inputs - 1)
+    window = F.concat(F.transform("prev", lambda s: s.getField("occupancy").cast("double")),
+                      F.array(F.col("occupancy").cast("double")))
+    last = framed.groupBy(*SERIES_KEY).agg(
+        F.max_by(F.struct(F.col("date").alias("last_date"), window.alias("w")), F.col("position")).alias("last"),
+        F.count(F.lit(1)).alias("n"))
+    return last.where(F.col("n") >= inputs).select(*SERIES_KEY, "last.last_date", "last.w")
 
 
 def recursive_forecast(lines: DataFrame, model: Callable[[Column], Column] = window_mean, steps: int = STEPS,
                        inputs: int = INPUTS) -> DataFrame:
     """One row per series and step 1..``steps``: target_date = last date + step days, and the forecast."""
     state = last_inputs(lines, inputs)
-    preds = []
-    for _ in range(steps):
-        p = model(F.col("w"))
-        state = state.withColumn("p", p).withColumn(
-            "w", F.concat(F.slice(F.col("w"), 2, inputs - 1), F.array(F.col("p"))))
-        preds.append(F.col("p"))
-        state = state.withColumn(f"p{len(preds)}", F.col("p"))
+    for step in range(1, steps + 1):
+        state = state.withColumn(f"p{step}", model(F.col("w")))
+        state = state.withColumn("w", F.concat(F.slice(F.col("w"), 2, inputs - 1), F.array(F.col(f"p{step}"))))
     out = state.select(*SERIES_KEY, "last_date",
                        F.posexplode(F.array(*[F.col(f"p{i + 1}") for i in range(steps)])).alias("i", "forecast"))
     return out.select(*SERIES_KEY, (F.col("i") + 1).cast("int").alias("step"),

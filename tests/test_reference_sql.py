@@ -31,3 +31,20 @@ def test_job_matches_sql(spark, mid_dir, job, sql):
 @pytest.mark.parametrize("job,sql", _pairs())
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), odd_dir, sql)
+
+
+def test_sliced_windows_match_sql(spark, mid_dir):
+    """The range-sliced look-back (used for very large keys) gives the same results."""
+    from bedcast.operators import recommend, sequences, series
+    from bedcast.plans import extracts, recommendations
+    from bedcast.plans import sequences as seq_plans
+    from bedcast.plans.common import occupancy_lines
+
+    lines = occupancy_lines(spark, mid_dir)
+    assert_same_rows(series.master_table(lines, max_rows_per_key=0), mid_dir, extracts.MASTER_TABLE_BUILD_SQL)
+    recs = recommend.recommendation_table(recommend.over_capacity(series.scored_lines(lines, max_rows_per_key=0)))
+    assert_same_rows(recs, mid_dir, recommendations.OVER_CAPACITY_RECOMMENDATIONS_SQL)
+    assert_same_rows(sequences.interleaved_lags(lines, max_rows_per_key=0), mid_dir,
+                     seq_plans.SHELTER_INTERLEAVED_LAGS_SQL)
+    assert_same_rows(sequences.occupancy_windows(lines, max_rows_per_key=0), mid_dir,
+                     seq_plans.OCCUPANCY_WINDOWS_SQL)
