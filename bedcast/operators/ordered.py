@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bedcast.session import checkpoint_root
+
 
 def _halo_sources(counts: dict[int, int], back: int) -> list[tuple[int, int]]:
     """(source slice, destination slice) pairs: each slice receives the preceding slices that hold
@@ -40,6 +42,7 @@ def look_back(df: DataFrame, key: list[str], order: list[str], values: list[str]
     """Add ``position`` (0-based place within the key, in ``order``) and ``prev`` (array of structs of
     ``values`` for up to ``back`` preceding rows of the same key, oldest first) to every row."""
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     sort_cols = [*key, *order]
     tagged = (df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
@@ -93,7 +96,11 @@ def look_back_auto(df: DataFrame, key: list[str], order: list[str], values: list
     if needs_slicing(df, key, max_rows_per_key):
         return look_back(df, key, order, values, back), True
     w = Window.partitionBy(*key).orderBy(*order)
+    position = F.row_number().over(w) - 1
+    # One lag per step back (constant work per row), trimmed to the rows that exist.
+    steps = F.array(*[F.struct(*[F.lag(c, k).over(w).alias(c) for c in values]) for k in range(back, 0, -1)])
+    have = F.least(position, F.lit(back)).cast("int")
     return df.select(
-        "*", (F.row_number().over(w) - 1).cast("bigint").alias("position"),
-        F.collect_list(F.struct(*[F.col(c) for c in values])).over(w.rowsBetween(-back, -1)).alias("prev"),
+        "*", position.cast("bigint").alias("position"),
+        F.slice(steps, F.lit(back + 1) - have, have).alias("prev"),
     ), False
