@@ -15,6 +15,7 @@ from bedcast.operators.series import master_table, series_profiles as profiles
 from bedcast.plans.common import occupancy_lines
 from bedcast.plans.sql import LINES_CTE, MASTER_CTE
 from bedcast.session import fresh_folder
+from bedcast.sources.extract_files import read_extract_files, write_extract_files
 from bedcast.sources.files import save_table, write_csv, write_parquet
 from bedcast.sources.tables import read_table
 
@@ -183,3 +184,21 @@ SELECT feature, count(v) AS rows, avg(v) AS mean, stddev_pop(v) AS std,
   CASE WHEN stddev_pop(v) = 0 THEN 1.0 ELSE stddev_pop(v) END AS scale
 FROM l GROUP BY pos, feature
 """
+
+
+def extract_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the extracts as yearly headed CSV files and read them back into the typed table.
+
+    Checks the CSV path of the pipeline: text with commas, quotes, tabs and line breaks, padded
+    codes, empty versus missing values and long names must survive unchanged.
+    """
+    raw = read_table(spark, tables_dir, "occupancy_extracts")
+    folders = write_extract_files(raw, fresh_folder(spark, "extract-csv"))
+    return read_extract_files(spark, folders, strict=True)
+
+
+EXTRACT_CSV_ROUNDTRIP_SQL = r"""
+SELECT row_id, occupancy_date, organization_name, shelter_name, shelter_address, shelter_city, shelter_province,
+  shelter_postal_code, facility_name, program_name, sector, occupancy, capacity, source_file
+FROM occupancy_extracts
+"""
