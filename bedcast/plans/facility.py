@@ -20,9 +20,15 @@ from bedcast.sources.files import save_table, write_json
 from bedcast.sources.tables import read_table
 
 
-def _request_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Grid rows of valid requests with the site's area; a facility-bound request uses the registry's site."""
+def _request_sites(spark: SparkSession, tables_dir: str, use_registry: bool = False) -> DataFrame:
+    """Grid rows of valid requests with the site's area, from the request's postal code and address.
+
+    With ``use_registry`` a request bound to a registered facility takes that facility's
+    address and postal code instead.
+    """
     grid = rq.request_grid(rq.validate_requests(read_table(spark, tables_dir, "forecast_requests")))
+    if not use_registry:
+        return geo.assign_areas(grid, area_model(spark, tables_dir), "postal_code", "address")
     reg = read_table(spark, tables_dir, "facility_registry").select(
         F.col("facility_id").alias("__rf"), F.col("address").alias("__ra"), F.col("postal_code").alias("__rp"))
     sited = grid.join(reg, grid["facility_id"] == reg["__rf"], "left").select(
@@ -32,8 +38,11 @@ def _request_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def request_feature_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For each valid request and date: the seven-step calendar, weather and area window the forecaster scores."""
-    sites = _request_sites(spark, tables_dir)
+    """For each valid request and date: the seven-step calendar, weather and area window the forecaster scores.
+
+    A request bound to a registered facility is placed at that facility's registered site.
+    """
+    sites = _request_sites(spark, tables_dir, use_registry=True)
     windows = ff.feature_windows(sites, read_table(spark, tables_dir, "weather_hourly"),
                                  read_table(spark, tables_dir, "holiday_calendar"), area_model(spark, tables_dir))
     return sites.join(windows, ["area_code", "target_date"], "left").select(
