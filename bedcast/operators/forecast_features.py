@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bedcast.functions.calendar import season, weekday
+from bedcast.operators.dimensions import bounded_broadcast
 from bedcast.operators.geo import EMBEDDING_SCALES, INDICATORS, AreaModel
 from bedcast.operators.weather import daily_weather, severity
 
@@ -31,12 +32,12 @@ def day_context(dates: DataFrame, hourly: DataFrame, holidays: DataFrame) -> Dat
     clim = daily.where(F.col("temp_mean").isNotNull()).groupBy(F.month("date").alias("__m")).agg(
         F.avg("temp_mean").alias("__clim"))
     obs = daily.select(F.col("date").alias("__d"), F.col("temp_mean").alias("__t"), F.col("rain_mm").alias("__r"))
-    hol = holidays.select(F.col("holiday_date").alias("__h")).distinct()
+    hol = bounded_broadcast(holidays.select(F.col("holiday_date").alias("__h")).distinct())
     d = F.col("date")
     base = dates.select("date").distinct()
     joined = (base.join(obs, base["date"] == obs["__d"], "left")
               .join(F.broadcast(clim), F.month(base["date"]) == F.col("__m"), "left")
-              .join(F.broadcast(hol), base["date"] == F.col("__h"), "left"))
+              .join(hol, base["date"] == F.col("__h"), "left"))
     temp = F.coalesce(F.col("__t"), F.col("__clim"))
     rain = F.coalesce(F.col("__r"), F.lit(0.0))
     cols: dict[str, Column] = {

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from bedcast.operators.dimensions import bounded_broadcast
 from bedcast.operators.series import SERIES_KEY, master_table
 from bedcast.schemas import MASTER_COLUMNS
 
@@ -62,8 +63,9 @@ def merge_lines(spark: SparkSession, root: str, increment: DataFrame, files: Dat
         merged = master_table(inc)
     else:
         current = spark.read.parquet(path).select(*MASTER_COLUMNS)
-        kept = current.join(F.broadcast(files), "source_file", "left_anti")
-        replaced = current.join(F.broadcast(files), "source_file", "left_semi")
+        small_files = bounded_broadcast(files)
+        kept = current.join(small_files, "source_file", "left_anti")
+        replaced = current.join(small_files, "source_file", "left_semi")
         touched = inc.select(*SERIES_KEY).unionByName(replaced.select(*SERIES_KEY)).distinct()
         untouched = kept.join(touched, SERIES_KEY, "left_anti")
         redo_lines = kept.join(touched, SERIES_KEY, "left_semi").select(*LINE_COLUMNS).unionByName(inc)

@@ -32,16 +32,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this setting must name storage every executor can reach. Only a local
     session without the setting gets a fresh folder of its own, which is then recorded in
-    Spark context so that every later call agrees.
+    the Spark context so that every later call agrees.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if root:
         return root
-    master = spark.sparkContext.master
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir() or configured
+    master = sc.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="bedcast-checkpoint-"))
-    return spark.sparkContext.getCheckpointDir()
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="bedcast-checkpoint-"))
+    return sc.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:

@@ -147,3 +147,15 @@ def test_enrichment_keeps_every_row(spark, small_dir):
 
 def test_registry_reads(spark, small_dir):
     assert read_table(spark, small_dir, "facility_registry").count() > 0
+
+
+def test_large_series_path(spark, small_dir):
+    """Series above the size limit are fitted by MLlib instead of in one pandas call."""
+    from bedcast.operators.series_models import series_forests
+
+    lines = occupancy_lines(spark, small_dir)
+    out = series_forests(lines, n_trees=10, max_depth=5, max_rows_per_key=0)
+    test_rows = out.where(F.col("date") >= "2019-01-01")
+    assert test_rows.count() > 0
+    assert test_rows.where(F.col("forecast").isNull() | (F.col("forecast") < 0)).isEmpty()
+    assert out.where((F.col("date") < "2019-01-01") & F.col("forecast").isNotNull()).isEmpty()
