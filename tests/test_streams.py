@@ -80,3 +80,19 @@ def test_incremental_merge_equals_rebuild_and_is_idempotent(spark, small_dir):
     assert _same(once, full.select(*once.columns))
     merge_lines(spark, root, kept_lines(raw.where(late)), files=raw.where(late).select("source_file"))
     assert _same(read_master(spark, root), once)
+
+
+def test_bounded_dedupe_state(spark, small_dir):
+    """With a watermark delay, repeated deliveries are still removed and nothing else is lost."""
+    readings = read_table(spark, small_dir, "occupancy_readings").withColumn(
+        "__chunk", F.pmod(F.col("reading_id"), F.lit(2)))
+    registry = read_table(spark, small_dir, "facility_registry")
+    work = tempfile.mkdtemp(prefix="stream-wm-")
+    landing = os.path.join(work, "in")
+    _stage(readings, landing, [0, 1], "first")
+    _stage(readings, landing, [1], "again")
+    store = os.path.join(work, "store")
+    run_to_end(rs.start_ingest(landing_stream(spark, landing, OCCUPANCY_READINGS, "parquet", 1), registry, store,
+                               os.path.join(work, "ck"), NOW, dedupe_delay="3650 days"))
+    accepted = rd.accepted_readings(readings.drop("__chunk"), registry)
+    assert _same(rs.ingested(spark, store), accepted.select(*rs.INGESTED_COLUMNS))
