@@ -96,3 +96,15 @@ def test_bounded_dedupe_state(spark, small_dir):
                                os.path.join(work, "ck"), NOW, dedupe_delay="3650 days"))
     accepted = rd.accepted_readings(readings.drop("__chunk"), registry)
     assert _same(rs.ingested(spark, store), accepted.select(*rs.INGESTED_COLUMNS))
+
+
+def test_redelivered_file_with_no_good_lines_empties_its_series(spark, small_dir):
+    """Replacing a file by a delivery whose lines all fail removes its old lines (made-up dates)."""
+    raw = read_table(spark, small_dir, "occupancy_extracts")
+    root = os.path.join(tempfile.mkdtemp(prefix="merge-empty-"), "master")
+    merge_lines(spark, root, kept_lines(raw), files=raw.select("source_file"))
+    one = raw.select("source_file").distinct().orderBy("source_file").first()[0]
+    broken = raw.where(F.col("source_file") == one).withColumn("occupancy_date", F.lit("not a date"))
+    merged = merge_lines(spark, root, kept_lines(broken), files=broken.select("source_file"))
+    expected = master_table(kept_lines(raw.where(F.col("source_file") != one)))
+    assert _same(merged, expected.select(*merged.columns))
