@@ -20,21 +20,23 @@ from bedcast.sources.files import save_table, write_json
 from bedcast.sources.tables import read_table
 
 
-def _request_sites(spark: SparkSession, tables_dir: str, use_registry: bool = False) -> DataFrame:
+def _request_sites(spark: SparkSession, tables_dir: str, use_registry: bool = False,
+                   model: geo.AreaModel | None = None) -> DataFrame:
     """Grid rows of valid requests with the site's area, from the request's postal code and address.
 
     With ``use_registry`` a request bound to a registered facility takes that facility's
     address and postal code instead.
     """
+    model = model or area_model(spark, tables_dir)
     grid = rq.request_grid(rq.validate_requests(read_table(spark, tables_dir, "forecast_requests")))
     if not use_registry:
-        return geo.assign_areas(grid, area_model(spark, tables_dir), "postal_code", "address")
+        return geo.assign_areas(grid, model, "postal_code", "address")
     reg = read_table(spark, tables_dir, "facility_registry").select(
         F.col("facility_id").alias("__rf"), F.col("address").alias("__ra"), F.col("postal_code").alias("__rp"))
     sited = grid.join(reg, grid["facility_id"] == reg["__rf"], "left").select(
         "*", F.coalesce(F.col("__ra"), F.col("address")).alias("site_address"),
         F.when(F.col("__rf").isNotNull(), F.col("__rp")).otherwise(F.col("postal_code")).alias("site_postal_code"))
-    return geo.assign_areas(sited, area_model(spark, tables_dir), "site_postal_code", "site_address")
+    return geo.assign_areas(sited, model, "site_postal_code", "site_address")
 
 
 def request_feature_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,14 +44,16 @@ def request_feature_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A request bound to a registered facility is placed at that facility's registered site.
     """
-    sites = _request_sites(spark, tables_dir, use_registry=True)
+    model = area_model(spark, tables_dir)
+    sites = _request_sites(spark, tables_dir, use_registry=True, model=model)
     windows = ff.feature_windows(sites, read_table(spark, tables_dir, "weather_hourly"),
-                                 read_table(spark, tables_dir, "holiday_calendar"), area_model(spark, tables_dir))
+                                 read_table(spark, tables_dir, "holiday_calendar"), model)
     return sites.join(windows, ["area_code", "target_date"], "left").select(
         "request_id", "target_date", "facility_id", "area", "area_code", "features")
 
 
-def train_area_forecaster(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, DataFrame]:
+def train_area_forecaster(spark: SparkSession, tables_dir: str,
+                          model_areas: geo.AreaModel | None = None) -> tuple[PipelineModel, DataFrame]:
     """Fit the area-day forecaster: seven-step window features to the area's mean utilization percent.
 
     Returns the fitted pipeline and its (saved) training table.
@@ -57,7 +61,7 @@ def train_area_forecaster(spark: SparkSession, tables_dir: str) -> tuple[Pipelin
     Training rows are the distinct (area, date) pairs of the extract lines with capacity, so
     the training table has one row per area and day however many lines there are.
     """
-    model_areas = area_model(spark, tables_dir)
+    model_areas = model_areas or area_model(spark, tables_dir)
     lines = geo.assign_areas(occupancy_lines(spark, tables_dir), model_areas).where(
         (F.col("capacity") > 0) & F.col("occupancy").isNotNull())
     target = lines.groupBy("area_code", F.col("date").alias("target_date")).agg(
@@ -80,10 +84,11 @@ def facility_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     0, c), predicted_occupancy = s rounded half to even, utilization_rate = 100 s / c to one
     decimal. Written as a table and as JSON records with nested area information.
     """
-    model, _ = train_area_forecaster(spark, tables_dir)
-    sites = _request_sites(spark, tables_dir)
+    areas = area_model(spark, tables_dir)
+    model, _ = train_area_forecaster(spark, tables_dir, areas)
+    sites = _request_sites(spark, tables_dir, model=areas)
     windows = ff.feature_windows(sites, read_table(spark, tables_dir, "weather_hourly"),
-                                 read_table(spark, tables_dir, "holiday_calendar"), area_model(spark, tables_dir))
+                                 read_table(spark, tables_dir, "holiday_calendar"), areas)
     raw = model.transform(windows.select("area_code", "target_date", array_to_vector("flat").alias("raw_features")))
     scored = sites.join(raw.select("area_code", "target_date", F.col("prediction").alias("raw")),
                         ["area_code", "target_date"], "left")
