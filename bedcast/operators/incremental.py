@@ -80,11 +80,11 @@ def read_master(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def merge_lines(spark: SparkSession, root: str, increment: DataFrame, files: DataFrame | None = None,
-                buckets: int = BUCKETS) -> DataFrame:
+                buckets: int = BUCKETS, read_back: bool = True) -> DataFrame | None:
     """Merge parsed extract lines (``date`` already parsed, bad dates removed) into the stored master.
 
     ``files`` lists the source_file names being (re)delivered; by default those of ``increment``.
-    Returns the new master table as read back from storage.
+    Returns the new master table as read back from storage (None with ``read_back=False``).
     """
     inc = increment.select(*LINE_COLUMNS)
     files = (files if files is not None else inc.select("source_file")).distinct()
@@ -116,4 +116,4 @@ def merge_lines(spark: SparkSession, root: str, increment: DataFrame, files: Dat
     # A touched bucket left without rows is committed as empty, so its older version stops counting.
     commits = [(version + 1, b, target if b in present else None) for b in touched_buckets]
     spark.createDataFrame(commits, VERSIONS_SCHEMA).write.mode("append").parquet(os.path.join(root, "versions"))
-    return read_master(spark, root)
+    return read_master(spark, root) if read_back else None

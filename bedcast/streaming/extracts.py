@@ -21,7 +21,7 @@ def start_extract_stream(spark: SparkSession, extract_stream: DataFrame, store:
         batch = batch.persist()
         write_batch(rejected_lines(batch), os.path.join(store, "quarantine"), batch_id)
         merge_lines(spark, os.path.join(store, "master"), kept_lines(batch),
-                    files=batch.select("source_file"))
+                    files=batch.select("source_file"), read_back=False)
         batch.unpersist()
 
     return (extract_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
