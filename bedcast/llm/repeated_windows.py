@@ -83,7 +83,8 @@ def repeated_runs(docs: DataFrame, text_col: str, window: Window, bucket_places:
                 [*(part.column(k).take(pa.array(rows)) for k in ROW_KEY), pa.array(keys)], names=[*ROW_KEY, "gram"])
 
     picked = docs.select(*ROW_KEY, text_col).mapInArrow(places, f"{key_type}, gram long")
-    several = picked.groupBy("gram").agg(F.count("*").alias("places")).where("places > 1")
+    # Written out, so that the join below can split a gram with very many places.
+    several = saved(picked.groupBy("gram").agg(F.count("*").alias("places")).where("places > 1"), "gram-places")
     marks = saved(
         picked.join(several, "gram").groupBy(*ROW_KEY).agg(F.collect_set(F.struct("gram", "places")).alias("__grams")),
         "repeated-grams")
