@@ -44,6 +44,12 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.
     return shingles[new], np.searchsorted(row[new], np.arange(len(n) + 1))
 
 
+def set_keys(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """64-bit hash of every set."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles), dtype=np.uint64)])
+    return mix(sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64)
+
+
 def size_bands(sizes: np.ndarray, percent: int) -> np.ndarray:
     """Band of each size; the sizes of linked sets lie in the same or in adjacent bands."""
     return np.floor(np.log(np.maximum(sizes, 1)) / np.log(100 / (percent - 0.01))).astype(np.int64)
@@ -155,26 +161,29 @@ def similar_groups(
     added = ["n_shingles", "component_id", "first_of_group"]
     keep = [c for c in docs.columns if c not in added or c in (id_col, text_col)]
     schema = T.StructType([docs.schema[c] for c in keep]).add("n_shingles", "long").add("__set", "long").add("__band", "long")
-    schema = schema.add("__parts", T.ArrayType(T.LongType()))
 
     def shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in blocks(batches, text_col):
             shingles, bounds = shingle_sets(*text_bytes(part.column(text_col)), shingle_words)
             sizes = np.diff(bounds)
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles), dtype=np.uint64)])
-            owner, keys = part_keys(shingles, bounds, percent)
-            ends = np.searchsorted(owner, np.arange(len(sizes) + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [*(part.column(c) for c in keep), pa.array(sizes), pa.array(mix(sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64)),
-                 pa.array(size_bands(sizes, percent)), pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.view(np.int64)))],
+                [*(part.column(c) for c in keep), pa.array(sizes), pa.array(set_keys(shingles, bounds)), pa.array(size_bands(sizes, percent))],
                 names=schema.names)
 
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in blocks(batches, text_col):
+            shingles, bounds = shingle_sets(*text_bytes(part.column(text_col)), shingle_words)
+            owner, keys = part_keys(shingles, bounds, percent)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(set_keys(shingles, bounds)[owner])], names=["part", "__set"])
+
     marked = saved(docs.select(keep).mapInArrow(shapes, schema).withColumn("__row", F.monotonically_increasing_id()), "shingle-sets")
-    parts = marked.select("__set", F.explode("__parts").alias("part"))
-    shared = saved(
-        parts.groupBy("part").agg(F.min("__set").alias("low"), F.max("__set").alias("high")).where("low < high").drop("high"),
-        "shared-parts")
-    clusters = component_roots(parts.join(shared, "part").select(F.col("__set").alias("a"), F.col("low").alias("b")))
+    # The parts are computed twice, as they would take more room than the texts.
+    parts = marked.select(text_col).mapInArrow(dealt, "part long, __set long")
+    short = F.col("__set").bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")  # enough to tell a few sets apart, and half the size
+    shared = saved(parts.groupBy("part").agg(F.min(short).alias("a"), F.max(short).alias("b")).where("a < b").select("part"), "shared-parts")
+    sharing = saved(parts.join(shared, "part").distinct(), "part-members")
+    hubs = saved(sharing.groupBy("part").agg(F.min("__set").alias("low")), "part-hubs")
+    clusters = component_roots(sharing.join(hubs, "part").select(F.col("__set").alias("a"), F.col("low").alias("b")))
     members = saved(
         marked.where("n_shingles > 0").groupBy("__set")
         .agg(F.first(text_col).alias("text"), F.first("__band").alias("band"), F.first("n_shingles").alias("n"))
