@@ -27,7 +27,7 @@ from bedcast.llm.documents import ROW_KEY, saved
 from bedcast.llm.text_arrays import blocks, expand, runs, slice_hashes, sliding, text_bytes, whole_groups
 
 #: Places of one minimiser that a single bucket takes before it is dealt over several.
-BUCKET_PLACES = 20_000
+BUCKET_PLACES = 4_000
 #: Windows in one packed string at most.
 RUN_WINDOWS = 4096
 
@@ -120,7 +120,7 @@ def repeated_runs(docs: DataFrame, text_col: str, window: Window, bucket_places:
                 names=[*ROW_KEY, "start", "gram", "part", "dealt", "packed"])
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, ["gram", "part"]):
+        for table in whole_groups(batches, ["gram", "part"], 2 << 20):
             coded = table.column("packed").combine_chunks().dictionary_encode()
             codes = coded.indices.to_numpy()
             data, offsets = text_bytes(coded.dictionary)
@@ -163,6 +163,8 @@ def repeated_runs(docs: DataFrame, text_col: str, window: Window, bucket_places:
         .mapInArrow(packed, f"{key_type}, start long, gram long, part long, dealt boolean, packed binary")
         .repartition("gram", "part").sortWithinPartitions("gram", "part")
         .mapInArrow(compared, f"{key_type}, start long, n long, window_a long, window_b long"))
+    if most > bucket_places:
+        found = saved(found, "repeated-runs")
     result = found.where("window_a is null").select(*ROW_KEY, "start", "n")
     if most > bucket_places:
         # A window is in the list at most once for each part, and n is 1 where its part saw it once only.

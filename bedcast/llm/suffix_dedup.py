@@ -1,7 +1,6 @@
 """Removal of byte strings that repeat anywhere in a corpus (depth-limited radix sort of suffixes).
 
-Suffixes are ordered by most-significant-digit passes of eight bytes and only as deep as the
-threshold length. Suffixes that are still together at that depth are exactly the repeated strings.
+Suffixes are ordered by most-significant-digit passes and only as deep as the threshold length. Suffixes that are still together at that depth are exactly the repeated strings.
 A suffix that is alone in its group drops out of the later passes.
 """
 
@@ -23,24 +22,36 @@ WINDOW_BYTES = 200
 GRAM_BYTES = 32
 
 
+def ranks(values: np.ndarray) -> np.ndarray:
+    """Rank of each value among the distinct ones."""
+    return np.unique(values, return_inverse=True)[1].astype(np.uint64)
+
+
 def repeated_suffixes(data: np.ndarray, starts: np.ndarray, weights: np.ndarray, depth: int) -> np.ndarray:
-    """Flags the suffixes whose first ``depth`` bytes start at places of total weight over one."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    """Flags the suffixes whose first ``depth`` bytes start at places of total weight over one.
+
+    A digit is the rank of the next 8 to 64 bytes. The last digit may overlap the one before it.
+    """
+    reach = min(8, depth)
+    padded = np.concatenate([data, np.zeros(reach, np.uint8)])
     digits = np.zeros(len(data), np.uint64)
-    for i in range(8):
+    for i in range(reach):
         digits = (digits << np.uint64(8)) | padded[i:i + len(data)]
-    live, group = np.arange(len(starts)), np.zeros(len(starts), np.int64)
-    for done in range(0, depth, 8):
-        digit = digits[starts[live] + done]
-        if depth - done < 8:
-            digit = digit >> np.uint64(8 * (8 - depth + done))
-        order = np.lexsort((digit, group))
-        live, group, digit = live[order], group[order], digit[order]
+    digits = ranks(digits)
+    while 2 * reach <= min(depth, 64):
+        ahead = np.zeros(len(digits), np.uint64)
+        ahead[:-reach] = digits[reach:]
+        digits, reach = ranks(digits << np.uint64(32) | ahead), 2 * reach
+    live, group = np.arange(len(starts)), np.zeros(len(starts), np.uint64)
+    for done in [*range(0, depth - reach, reach), depth - reach]:
+        key = group << np.uint64(32) | digits[starts[live] + done]
+        order = np.argsort(key)
+        live, key = live[order], key[order]
         new = np.ones(len(live), bool)
-        new[1:] = (group[1:] != group[:-1]) | (digit[1:] != digit[:-1])
-        group = np.cumsum(new) - 1
-        together = np.bincount(group, weights[live])[group] > 1 if len(live) else new
-        live, group = live[together], group[together]
+        new[1:] = key[1:] != key[:-1]
+        number = np.cumsum(new) - 1
+        together = np.bincount(number, weights[live])[number] > 1 if len(live) else new
+        live, group = live[together], number[together].astype(np.uint64)
     flags = np.zeros(len(starts), bool)
     flags[live] = True
     return flags
@@ -66,6 +77,7 @@ def remove_repeated_bytes(
     id_col: str = "doc_id",
     text_col: str = "text",
     window_bytes: int = WINDOW_BYTES,
+    whole_characters: bool = False,
     bucket_places: int = BUCKET_PLACES,
 ) -> DataFrame:
     """Adds ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_bytes`` (binary) to every row.
@@ -73,7 +85,8 @@ def remove_repeated_bytes(
     A UTF-8 byte goes if a string of ``window_bytes`` bytes that covers it starts at another place too, in
     the same text or any other. Overlaps count, and all strings are judged on the input. A null text is
     empty; a text shorter than the window keeps all of its bytes; equal rows are copies of each other.
-    ``n_spans`` counts the maximal removed runs. Input columns stay; those with the names of the new
+    ``n_spans`` counts the maximal removed runs. With ``whole_characters``, a character goes as a whole if any of
+    its bytes goes, so that what is left is valid text. Input columns stay; those with the names of the new
     columns are replaced.
     """
     added = ["n_bytes", "n_removed", "n_spans", "kept_bytes"]
@@ -87,6 +100,9 @@ def remove_repeated_bytes(
         for part in blocks(batches, text_col):
             data, offsets = text_bytes(part.column(text_col))
             gone = covered_tokens(part.column("__runs"), offsets, window_bytes)
+            if whole_characters:
+                first = (data & 0xC0) != 0x80
+                gone = np.bincount(np.cumsum(first), gone)[np.cumsum(first)] > 0
             total = np.concatenate([[0], np.cumsum(gone)])
             removed = total[offsets[1:]] - total[offsets[:-1]]
             first, _ = runs(gone, offsets)
