@@ -14,6 +14,7 @@ from bedcast.operators import readings as rd
 from bedcast.operators.extracts import kept_lines
 from bedcast.operators.incremental import merge_lines, read_master
 from bedcast.operators.series import master_table
+from bedcast.plans import streams
 from bedcast.schemas import OCCUPANCY_READINGS
 from bedcast.sources.tables import read_table
 from bedcast.streaming import readings as rs
@@ -108,3 +109,17 @@ def test_redelivered_file_with_no_good_lines_empties_its_series(spark, small_dir
     merged = merge_lines(spark, root, kept_lines(broken), files=broken.select("source_file"))
     expected = master_table(kept_lines(raw.where(F.col("source_file") != one)))
     assert _same(merged, expected.select(*merged.columns))
+
+
+def test_tables_stored_as_folders(spark, small_dir, tmp_path):
+    """A table in several part files streams the same rows as one file."""
+    for name in os.listdir(small_dir):
+        if name != "occupancy_readings.parquet":
+            os.symlink(os.path.join(small_dir, name), tmp_path / name)
+    readings = spark.read.parquet(os.path.join(small_dir, "occupancy_readings.parquet"))
+    readings.repartition(3).write.parquet(str(tmp_path / "occupancy_readings.parquet"))
+    one, parts = streams.readings_ingest(spark, small_dir), streams.readings_ingest(spark, str(tmp_path))
+    assert one.count() > 0
+    assert one.exceptAll(parts).count() == 0 and parts.exceptAll(one).count() == 0
+    assert streams.occupancy_alerts(spark, str(tmp_path)).count() == streams.occupancy_alerts(spark, small_dir).count() > 0
+    assert streams.live_occupancy(spark, str(tmp_path)).count() == streams.live_occupancy(spark, small_dir).count() > 0
