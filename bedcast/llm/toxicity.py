@@ -69,6 +69,7 @@ def fit_linear(features: np.ndarray, bounds: np.ndarray, earlier: np.ndarray, la
         return LinearModel(weights[:FEATURES], weights[FEATURES:], 30.0 if mean else -30.0)
     bias, seen, bias_seen = float(np.log(mean / (1 - mean))), np.full(len(weights), 1e-8), 1e-8
     draw, steps = np.random.default_rng(7), max(-(-len(rows) // _BATCH), min(40, len(rows)))
+    total, bias_total = np.zeros(len(weights)), 0.0
     for _ in range(_EPOCHS):
         shuffled = draw.permutation(rows)
         for batch in np.array_split(shuffled, steps):
@@ -77,12 +78,14 @@ def fit_linear(features: np.ndarray, bounds: np.ndarray, earlier: np.ndarray, la
             model = LinearModel(weights[:FEATURES], weights[FEATURES:], bias)
             error = (model.probability(used, ends, earlier[batch]) - label[batch]) / len(batch)
             step = np.concatenate([np.bincount(used, np.repeat(error, size[batch]), FEATURES), error @ earlier[batch]])
-            step += 3e-4 * weights
+            step += 1e-3 * weights
             seen += step * step
             weights -= 0.5 * step / np.sqrt(seen)
             bias_seen += error.sum() ** 2
             bias -= 0.1 * error.sum() / np.sqrt(bias_seen)
-    return LinearModel(weights[:FEATURES].copy(), weights[FEATURES:].copy(), bias)
+        total += weights
+        bias_total += bias
+    return LinearModel(total[:FEATURES] / _EPOCHS, total[FEATURES:] / _EPOCHS, bias_total / _EPOCHS)
 
 
 @dataclass(frozen=True)
