@@ -25,7 +25,7 @@ from bedcast.llm.text_arrays import LOWER, SPACES, blocks, expand, mix, slice_ha
 SHINGLE_WORDS = 5
 PERCENT = 80
 #: Shingles in one block of a tile (a tile holds two blocks, about 150 MB while it is compared).
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 1_000_000
 _SALTS = 4
 
 
@@ -69,7 +69,8 @@ def part_keys(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[n
         group = size_bands(sizes, percent) + step
         largest = np.floor((100 / (percent - 0.01)) ** (group + 1)) + 1
         most = np.floor(2 * largest * (100 - percent) / (100 + percent)).astype(np.int64)
-        spare = 1 + (0.013 * most + 3 * np.sqrt(0.013 * most)).astype(np.int64)
+        empties = most * np.exp(-((percent / 100) ** 2) * (100 + percent) / (2 * (100 - percent)))  # at most, on average
+        spare = 1 + (1.1 * empties + 3 * np.sqrt(empties)).astype(np.int64)
         parts = np.where(most > 0, most + spare + 1, 1)
         live = np.flatnonzero(sizes > 0)
         for salt in range(_SALTS):
@@ -103,7 +104,7 @@ def linked_sets(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> tuple
     sizes = np.diff(bounds)
     order = np.argsort(sizes, kind="stable")
     ranked = sizes[order]
-    bits = 1 << int(np.clip(np.ceil(np.log2(max(2 * ranked[-1], 64))), 6, 15))
+    bits = 1 << int(np.clip(np.ceil(np.log2(8 * sizes.mean())), 6, 15))  # so all maps take as much room as the sets at most
     maps = np.zeros((len(sizes), bits // 8), np.uint8)
     row = np.repeat(np.arange(len(sizes)), sizes)
     bit = (shingles % np.uint64(bits)).astype(np.int64)
