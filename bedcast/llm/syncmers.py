@@ -66,10 +66,9 @@ def with_next(docs: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
     edges = edges.withColumn("__after", F.coalesce(F.lead("__first").over(every), F.first("__first").over(Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, 0))))
     heads = ranged.join(F.broadcast(edges.select(F.col("__after").alias("__row"), F.col("__range").alias("__to"))), "__row").select(
         F.col("__to").alias("__range"), F.struct(*columns).alias("__head"))
-    last = F.col("next").isNull()
-    return inside.withColumn("__edge", F.when(last, F.col("__range"))).join(
-        heads.withColumnRenamed("__range", "__edge"), "__edge", "left").withColumn(
-        "next", F.coalesce("next", "__head")).drop("__edge", "__head", "__range", "__row")
+    # Only the last row of each range looks beyond it.
+    last = inside.where("next is null").drop("next").join(heads.withColumnRenamed("__head", "next"), "__range", "left")
+    return inside.where("next is not null").unionByName(last).drop("__range", "__row")
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
