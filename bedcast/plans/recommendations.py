@@ -208,10 +208,10 @@ m AS (
   FROM c
 )
 SELECT shelter_name, program_name, date, severity, excess, reason_codes, reasoning, action_items,
-  shelter_name || ' (' || program_name || ') is forecast to be over capacity by ' || excess || ' beds on '
+  shelter_name || ', ' || program_name || ': short of ' || excess || ' beds on the night of '
   || strftime(date, '%Y-%m-%d') || '. '
   || CASE WHEN len(reasoning) > 0 THEN array_to_string(reasoning, ' ') ELSE {_sql_text(DEFAULT_REASONING)} END
-  || ' Recommended actions: ' || array_to_string(action_items, '; ') AS message
+  || ' Next steps: ' || array_to_string(action_items, '; ') AS message
 FROM m
 """
 
@@ -269,7 +269,7 @@ RESPONSE_PLANS_SQL = _REC_BASE + f"""
 SELECT shelter_name, program_name, date, excess,
   CASE WHEN excess > 5 THEN 'HIGH' WHEN excess > 2 THEN 'MEDIUM' ELSE 'LOW' END AS risk_assessment,
   capacity + excess AS predicted_total,
-  'Forecast occupancy of ' || (capacity + excess) || ' is ' || excess || ' beds above capacity.' AS root_cause,
+  (capacity + excess) || ' guests are expected, ' || excess || ' more than there are funded beds.' AS root_cause,
   {_sql_list(PLAN_ACTIONS)} AS recommendations,
   [excess || ' additional beds', 'Staff for ' || excess || ' more clients',
    'Emergency funding for temporary accommodation'] AS resources_needed,
