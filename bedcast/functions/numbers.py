@@ -20,7 +20,7 @@ def decimal_value(c: Column) -> Column:
 def truncated_count(c: Column) -> Column:
     """Decimal text truncated toward zero, as a whole number (negatives kept)."""
     t = strip_ws(c)
-    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("decimal(38,10)").try_cast("bigint"))
+    return F.when(t.rlike(DECIMAL_TEXT), F.regexp_replace(t, r"\..*$", "").try_cast("bigint"))
 
 
 def positive_count(c: Column) -> Column:

@@ -108,7 +108,9 @@ def alerts(accepted: DataFrame, registry: DataFrame) -> DataFrame:
                           F.col("max_capacity").alias("__cap"))
     joined = accepted.join(reg, accepted["facility_id"] == reg["__rf"], "inner")
     pct = F.col("value") * 100.0 / F.col("__cap")
-    hit = joined.where(pct >= F.lit(ALERT_THRESHOLD_PCT))
+    # Compared as decimals, so that exactly 90% counts; values beyond their range are compared as doubles.
+    exact = F.col("value").try_cast("decimal(28,10)") * 100 >= F.col("__cap") * F.lit(int(ALERT_THRESHOLD_PCT))
+    hit = joined.where(F.coalesce(exact, pct >= F.lit(ALERT_THRESHOLD_PCT)))
     rounded = F.round(pct, 1)
     return hit.select(
         "reading_id", "owner_id", "facility_id", "facility_name",

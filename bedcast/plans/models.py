@@ -66,7 +66,7 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
             m = tr.split_metrics(tr.predict(model, test)).first()
             rows.append((kind, "ok", None, n_test, m["mae"], m["rmse"], m["r2"]))
         except Exception as exc:  # a failed fit is reported, not raised
-            rows.append((kind, "failed", f"{type(exc).__name__}: {exc}"[:1000], n_test, None, None, None))
+            rows.append((kind, "failed", f"{type(exc).__name__}: {exc}", n_test, None, None, None))
     return spark.createDataFrame(rows, "model string, status string, error string, test_windows bigint, "
                                        "mae double, rmse double, r2 double")
 

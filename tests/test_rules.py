@@ -111,3 +111,16 @@ def test_first_reading_wins_and_alerts(spark):
     assert status == {"f1": 40, "f2": 0}
     alerts = rd.alerts(accepted, _registry(spark)).collect()
     assert sorted(a["utilization_pct"] for a in alerts) == [90.0, 90.0]
+
+
+def test_long_fractions_are_truncated(spark):
+    rows = spark.createDataFrame([("45.99999999999",), ("-2.9",), ("0.5",), ("7",), ("x",)], "t string")
+    assert [r[0] for r in rows.select(truncated_count(rows["t"])).collect()] == [45, -2, 0, 7, None]
+
+
+def test_alert_at_exactly_ninety_percent(spark):
+    registry = spark.createDataFrame([("f", "Made-up house", 21)], "facility_id string, name string, max_capacity long")
+    readings = spark.createDataFrame(
+        [(1, 1, "f", 18.9), (2, 1, "f", 18.8)], "reading_id long, owner_id long, facility_id string, value double")
+    readings = readings.withColumn("submitted_at", F.lit(None).cast("timestamp"))
+    assert [r["reading_id"] for r in rd.alerts(readings, registry).select("reading_id").collect()] == [1]
