@@ -1,9 +1,12 @@
 """Scores texts with a bigram model that is kept as a compact trie.
 
 The first level of the trie holds the contexts, the second the words seen after each context, in sorted order.
-Pointers from a context to its words only grow, so Elias-Fano coding stores them in a few bits each.
-Probabilities are smoothed by absolute discounting and quantised. The trie is dealt over tasks by context, and so
-are the word pairs to score; no task holds the whole model.
+Pointers from a context to its words only grow, so Elias-Fano coding stores them in a few bits each. The second
+level holds quantised log probabilities, relative to one occurrence in the corpus.
+
+Texts are dealt into blocks. A block looks each of its words and word pairs up once, however often it has them,
+so a pair that is everywhere costs one lookup for each block. Words and pairs are dealt over tries by hash: the
+followers of a frequent word lie in many tries, and no task holds the whole model.
 """
 
 from __future__ import annotations
@@ -14,15 +17,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from bedcast.llm.documents import read_corpus, saved
-from bedcast.llm.text_arrays import LOWER, SPACES, blocks, text_bytes, word_bounds, word_hashes
+from bedcast.llm.documents import read_corpus
+from bedcast.llm.text_arrays import LOWER, SPACES, blocks, mix, text_bytes, whole_groups, word_bounds, word_hashes
 
-DISCOUNT = 0.75
-#: Distinct word pairs of the model in one task.
-TASK_PAIRS = 500_000
+#: Bytes of text in one block; a block asks for up to a few million words and pairs.
+TEXT_BLOCK = 16 << 20
+#: The weight of a word's own probability after a context seen c times is (1 + c) to the power of minus this.
+BACKOFF_POWER = 0.1
 _STEPS = 2048  # quantisation steps for one power of ten
 _END, _START = np.uint64(1), np.uint64(2)
+_HALF = np.uint64(32)
 
 
 class EliasFano:
@@ -45,24 +51,23 @@ class EliasFano:
 
 
 class PairTrie:
-    """Log probabilities of words after a context, from the counts of word pairs sorted by context and word."""
-
-    def __init__(self, context: np.ndarray, word: np.ndarray, count: np.ndarray, unseen: np.ndarray):
-        """``unseen`` is the log10 probability of each word without context."""
-        self.contexts, first, kinds = np.unique(context, return_index=True, return_counts=True)
-        self.pointers = EliasFano(np.append(first, len(context)))
-        self.words = word
-        total = np.add.reduceat(count, first) if len(first) else np.zeros(0)
-        left = DISCOUNT * kinds / total
-        mass = np.repeat(left, kinds) * 10.0 ** unseen + (count - DISCOUNT) / np.repeat(total, kinds)
-        self.seen = np.round(-np.log10(mass) * _STEPS).astype(np.uint16)
-        self.backoff = np.round(-np.log10(left) * _STEPS).astype(np.uint16)
-
-    def score(self, context: np.ndarray, word: np.ndarray, unseen: np.ndarray) -> np.ndarray:
-        if not len(self.contexts):
-            return unseen
+    """Contexts and the words after them, from distinct pairs in sorted order and their counts.
+
+    A pair is one number, the hash of the context in its upper half and that of the word in its lower half.
+    """
+
+    def __init__(self, pairs: np.ndarray, counts: np.ndarray):
+        self.contexts, first = np.unique(pairs >> _HALF, return_index=True)
+        self.pointers = EliasFano(np.append(first, len(pairs)))
+        self.words = pairs.astype(np.uint32)
+        self.levels = np.round(np.log10(counts) * _STEPS + 1).astype(np.uint16)
+
+    def find(self, pairs: np.ndarray) -> np.ndarray:
+        """Quantised log probability of each pair, 0 where it was never seen."""
+        if not len(self.words):
+            return np.zeros(len(pairs), np.uint16)
+        context, word = pairs >> _HALF, pairs.astype(np.uint32)
         at = np.minimum(np.searchsorted(self.contexts, context), len(self.contexts) - 1)
-        known = self.contexts[at] == context
         low, end = self.pointers.get(at), self.pointers.get(at + 1)
         high = end.copy()
         while (open_ := low < high).any():  # successor search among the words of each context
@@ -70,30 +75,65 @@ class PairTrie:
             less = open_ & (self.words[np.minimum(middle, len(self.words) - 1)] < word)
             low, high = np.where(less, middle + 1, low), np.where(open_ & ~less, middle, high)
         place = np.minimum(low, len(self.words) - 1)
-        found = known & (low < end) & (self.words[place] == word)
-        return np.where(found, self.seen[place] / -_STEPS, unseen - np.where(known, self.backoff[at] / _STEPS, 0))
+        found = (self.contexts[at] == context) & (low < end) & (self.words[place] == word)
+        return np.where(found, self.levels[place], 0).astype(np.uint16)
+
+
+def occurrences(levels: np.ndarray) -> np.ndarray:
+    """What quantised log probabilities stand for, as a number of occurrences."""
+    return np.where(levels > 0, 10.0 ** ((levels.astype(np.float64) - 1) / _STEPS), 0.0)
+
+
+def text_tokens(texts: pa.Table, text_col: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word hash and pair of every token, and the number of tokens of each text; an end token closes every text."""
+    words, pairs, sizes = [], [], []
+    for part in blocks(texts.to_batches(), text_col):
+        data, offsets = text_bytes(part.column(text_col))
+        starts, ends, firsts = word_bounds(data, offsets, ~SPACES)
+        tokens = np.insert(word_hashes(LOWER[data], starts, ends), firsts[1:], _END)
+        context = np.concatenate([[_START], tokens[:-1]]).astype(np.uint64)
+        context[firsts[:-1] + np.arange(part.num_rows)] = _START
+        words.append(tokens)
+        pairs.append(context >> _HALF << _HALF | tokens >> _HALF)
+        sizes.append(np.diff(firsts) + 1)
+    return np.concatenate(words), np.concatenate(pairs), np.concatenate(sizes)
 
 
-def word_pairs(docs: DataFrame, text_col: str) -> DataFrame:
-    """``__row``, ``__train``, ``context`` and ``word`` for every token of every text; each text ends with an end token."""
+def dealt_keys(keys: np.ndarray, tries: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in the order of their tries, the place of every key among them, and number and start of each trie."""
+    distinct, place = np.unique(keys, return_inverse=True)
+    trie = (mix(distinct) % np.uint64(tries)).astype(np.int64)
+    order = np.argsort(trie, kind="stable")
+    moved = np.empty(len(order), np.int64)
+    moved[order] = np.arange(len(order))
+    numbers, starts = np.unique(trie[order], return_index=True)
+    return distinct[order], moved[place], numbers, starts
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in blocks(batches, text_col):
-            data, offsets = text_bytes(part.column(text_col))
-            starts, ends, firsts = word_bounds(data, offsets, ~SPACES)
-            words = np.insert(word_hashes(LOWER[data], starts, ends), firsts[1:], _END)
-            begins = firsts[:-1] + np.arange(len(firsts) - 1)
-            context = np.concatenate([[_START], words[:-1]]).astype(np.uint64)
-            context[begins] = _START
-            rows = pa.array(np.repeat(np.arange(part.num_rows), np.diff(firsts) + 1))
-            yield pa.RecordBatch.from_arrays(
-                [part.column("__row").take(rows), part.column("__train").take(rows), pa.array(context.view(np.int64)), pa.array(words.view(np.int64))],
-                names=["__row", "__train", "context", "word"])
 
-    return docs.select("__row", "__train", text_col).mapInArrow(split, "__row long, __train boolean, context long, word long")
+def packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """One binary value for the numbers from each start to the next."""
+    return pa.array([x.tobytes() for x in np.split(values, starts[1:])], pa.binary())
 
 
-def score_texts(docs: DataFrame, train_col: str, text_col: str = "text", task_pairs: int = TASK_PAIRS) -> DataFrame:
+def numbers_of(values: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(text_bytes(values)[0].tobytes(), kind)
+
+
+def vocabulary_size(docs: DataFrame, train_col: str, text_col: str) -> tuple[int, int]:
+    """Number of tokens and of distinct tokens in the training rows."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in blocks(batches, text_col, TEXT_BLOCK):
+            words, counts = np.unique(text_tokens(pa.Table.from_batches([part]), text_col)[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], names=["word", "c"])
+
+    words = docs.where(train_col).select(text_col).mapInArrow(counted, "word long, c long").groupBy("word").agg(F.sum("c").alias("c"))
+    return tuple(words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first())
+
+
+def score_texts(
+    docs: DataFrame, train_col: str, id_col: str = "doc_id", text_col: str = "text", text_block: int = TEXT_BLOCK,
+) -> DataFrame:
     """Adds ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` to every row.
 
     The model learns from the rows where ``train_col`` is true. Words are runs of anything but white space, with A
@@ -101,48 +141,81 @@ def score_texts(docs: DataFrame, train_col: str, text_col: str = "text", task_pa
     log10((c + 0.5) / (N + 0.5 (V + 1))) from the word counts alone, ``score`` the log10 probabilities of each word after
     the one before. Without training rows both give every token the same probability. Repeated rows count as often as
     they occur. Input columns stay; those with the names of the new columns are replaced.
+
+    Id and text decide on the block of a row, so a lost task deals its rows out as before.
     """
-    docs = docs.drop("n_tokens", "n_known", "train_tokens", "base_score", "score")
-    rows = saved(docs.withColumns({"__train": F.coalesce(F.col(train_col), F.lit(False)), "__row": F.monotonically_increasing_id()}), "scored-texts")
-    pairs = word_pairs(rows, text_col)
-    words = saved(pairs.where("__train").groupBy("word").agg(F.count("*").alias("c")), "word-counts")
-    total, distinct = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    alone = F.log10((F.coalesce(F.col("c"), F.lit(0)) + 0.5) / F.lit(total + 0.5 * (distinct + 1)))
-    model = saved(pairs.where("__train").groupBy("context", "word").agg(F.count("*").alias("n")), "pair-counts")
-    tasks = model.count() // task_pairs + 1
-    task = F.pmod(F.xxhash64("context"), F.lit(tasks))
-    known = model.join(words, "word").select(task.alias("task"), F.lit(None).cast("long").alias("__row"), "context", "word", "n", alone.alias("base"), F.lit(True).alias("known"))
-    asked = pairs.join(words, "word", "left").select(
-        task.alias("task"), "__row", "context", "word", F.lit(0).cast("long").alias("n"), alone.alias("base"), F.col("c").isNotNull().alias("known"))
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by task, the counts of the model first; the pairs to score stream past the trie."""
-        current, counts, trie = None, [], None
-        for batch in batches:
-            tasks_here = batch.column("task").to_numpy()
-            model_row = np.asarray(batch.column("__row").is_null())
-            changes = np.flatnonzero((tasks_here[1:] != tasks_here[:-1]) | (model_row[1:] != model_row[:-1])) + 1
-            for a, b in zip([0, *changes.tolist()], [*changes.tolist(), batch.num_rows]):
-                if a == b:
-                    continue
-                if tasks_here[a] != current:
-                    current, counts, trie = tasks_here[a], [], None
-                context, word, n, base = (batch.column(c).to_numpy()[a:b] for c in ("context", "word", "n", "base"))
-                if model_row[a]:
-                    counts.append((context, word, n, base))
-                    continue
-                if trie is None:
-                    columns = [np.concatenate(x) for x in zip(*counts)] if counts else [np.zeros(0, np.int64)] * 4
-                    order = np.lexsort((columns[1], columns[0]))
-                    trie = PairTrie(*(x[order] for x in columns))
+    added = {"n_tokens": "long", "n_known": "long", "train_tokens": "long", "base_score": "double", "score": "double"}
+    docs = docs.drop(*added)
+    keep = docs.columns
+    docs = docs.withColumn("__train", F.coalesce(F.col(train_col), F.lit(False)))
+    total, distinct = vocabulary_size(docs, "__train", text_col)
+    size = docs.select(F.sum(F.octet_length(text_col))).first()[0] or 0
+    parts = size // text_block + 1
+    tries = 2 * parts
+    texts = docs.withColumn("__block", F.pmod(F.xxhash64(id_col, text_col), F.lit(parts)))
+
+    def asked(texts: pa.Table) -> pa.Table:
+        *levels, sizes = text_tokens(texts, text_col)
+        learnt = np.repeat(texts.column("__train").to_numpy(), sizes)
+        out = []
+        for level, tokens in enumerate(levels, 1):
+            keys, place, numbers, starts = dealt_keys(tokens, tries)
+            counts = np.bincount(place, learnt, len(keys)).astype(np.int64)
+            out.append(pa.table({
+                "__block": pa.array(np.full(len(numbers), texts.column("__block")[0].as_py())), "trie": pa.array(numbers),
+                "level": pa.array(np.full(len(numbers), level)), "keys": packed(keys, starts),
+                "counts": packed(counts.astype(np.min_scalar_type(counts.max())), starts)}))
+        return pa.concat_tables(out)
+
+    def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, ["trie", "level"]):
+            group = table.column("trie").to_numpy() * 2 + table.column("level").to_numpy()
+            cuts = [0, *(np.flatnonzero(group[1:] != group[:-1]) + 1).tolist(), len(group)]
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                rows = table.slice(a, b - a)
+                keys = numbers_of(rows.column("keys"), np.uint64)
+                ends = np.cumsum([len(k) // 8 for k in rows.column("keys").to_pylist()])
+                counts = np.concatenate([
+                    np.frombuffer(c, f"u{8 * len(c) // len(k)}").astype(np.int64)
+                    for k, c in zip(rows.column("keys").to_pylist(), rows.column("counts").to_pylist())])
+                known, place = np.unique(keys, return_inverse=True)
+                sums = np.bincount(place, counts, len(known))
+                if rows.column("level")[0].as_py() == 1:
+                    found = sums[place].astype(np.int64)
+                else:
+                    found = PairTrie(known[sums > 0], sums[sums > 0]).find(known)[place]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("__row").slice(a, b - a), pa.array(base), pa.array(trie.score(context, word, base)), batch.column("known").slice(a, b - a)],
-                    names=["__row", "base", "log", "known"])
-
-    together = known.unionByName(asked).repartition("task").sortWithinPartitions(F.col("task"), F.col("__row").asc_nulls_first())
-    sums = together.mapInArrow(scored, "__row long, base double, log double, known boolean").groupBy("__row").agg(
-        F.count("*").alias("n_tokens"), F.count_if("known").alias("n_known"), F.sum("base").alias("base_score"), F.sum("log").alias("score"))
-    return rows.join(sums, "__row").select(*docs.columns, "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
+                    [rows.column(c).combine_chunks() for c in ("__block", "trie", "level")]
+                    + [packed(found, np.concatenate([[0], ends[:-1]]))], names=["__block", "trie", "level", "found"])
+
+    def scored(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        words, pairs, sizes = text_tokens(texts, text_col)
+        answers = answers.sort_by("trie")
+        found = []
+        for level, (tokens, kind) in enumerate(((words, np.int64), (pairs, np.uint16)), 1):
+            place = dealt_keys(tokens, tries)[1]
+            found.append(numbers_of(answers.filter(pa.array(answers.column("level").to_numpy() == level)).column("found"), kind)[place])
+        count, after = found[0], occurrences(found[1])
+        firsts = np.cumsum(sizes) - sizes
+        alone = (count + 0.5) / (total + 0.5 * (distinct + 1))
+        # A word is a context as often as it occurs; training texts have as many starts as ends.
+        context = np.concatenate([[0], count[:-1]])
+        context[firsts] = count[firsts + sizes - 1]
+        own = (1.0 + context) ** -BACKOFF_POWER
+        together = np.where(context > 0, (1 - own) * after / np.maximum(context, 1) + own * alone, alone)
+        sums = [np.add.reduceat(x, firsts) for x in ((count > 0).astype(np.int64), np.log10(alone), np.log10(together))]
+        values = [sizes, sums[0], np.full(len(sizes), total), sums[1], sums[2]]
+        return pa.table({**{c: texts.column(c) for c in keep}, **{c: pa.array(v) for c, v in zip(added, values)}})
+
+    # Both uses of the texts read the same columns, so that one shuffle serves them.
+    records = texts.groupBy("__block").applyInArrow(
+        asked, "__block long, trie long, level long, keys binary, counts binary")
+    answers = records.repartition("trie").sortWithinPartitions("trie", "level").mapInArrow(
+        answered, "__block long, trie long, level long, found binary")
+    schema = T.StructType([docs.schema[c] for c in keep])
+    for name, kind in added.items():
+        schema = schema.add(name, kind)
+    return texts.groupBy("__block").cogroup(answers.groupBy("__block")).applyInArrow(scored, schema)
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
