@@ -50,14 +50,15 @@ def fingerprint_text(found: Column) -> Column:
     return F.array_join(F.transform(found, lambda a: F.lower(F.lpad(F.hex(a.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0"))), "")
 
 
-def with_next(docs: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
+def with_next(docs: DataFrame, id_col: str, columns: list[str], computed: dict[str, Column] | None = None) -> DataFrame:
     """Adds ``next``, a struct of ``columns`` of the row with the next smaller id; after the last row comes the first.
 
+    The columns ``computed`` are added once the rows are in their ranges, so finding the ranges does not compute them.
     Rows are sorted in ranges, so no task sees more than one range. Rows with equal or null ids follow each other
     in a fixed order, nulls last.
     """
     ranged = docs.withColumn("__row", F.monotonically_increasing_id()).repartitionByRange(F.desc_nulls_last(id_col), F.desc("__row"))
-    ranged = saved(ranged.withColumn("__range", F.spark_partition_id()), "id-ranges")
+    ranged = saved(ranged.withColumns({**(computed or {}), "__range": F.spark_partition_id()}), "id-ranges")
     order = [F.desc_nulls_last(id_col), F.desc("__row")]
     here = Window.partitionBy("__range").orderBy(*order)
     inside = ranged.withColumn("next", F.lead(F.struct(*columns)).over(here))
@@ -74,11 +75,11 @@ def with_next(docs: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, whose last third comes from the next document."""
     text = F.coalesce("text", F.lit(""))
-    docs = read_corpus(spark, tables_dir).select("doc_id", text.alias("text")).withColumn("anchors", anchors(F.col("text")))
+    docs = read_corpus(spark, tables_dir).select("doc_id", text.alias("text"))
     size = F.length("text")
     third = F.floor(size / 3).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), size - third), F.substring(F.col("next.text"), F.lit(1), third))
-    found = with_next(docs, "doc_id", ["text", "anchors"]).select(
+    found = with_next(docs, "doc_id", ["text", "anchors"], {"anchors": anchors(F.col("text"))}).select(
         "doc_id", size.cast("long").alias("n_chars"), edited.alias("edited"), "anchors", F.col("next.anchors").alias("next_anchors"))
     found = found.withColumn("edited_anchors", anchors(F.col("edited")))
     return found.select(
