@@ -26,7 +26,7 @@ _DECIMAL = re.compile(r"^-?[0-9]+(\.[0-9]+)?$")
 _EDGE_WS = re.compile(r"^\s+|\s+$", re.ASCII)
 
 FOLD_SCHEMA = StructType([
-    StructField("kind", StringType()),  # 'facility' (final state) or 'rejected' (a change not applied)
+    StructField("kind", StringType()),  # 'facility' (final state), 'deleted' (an applied delete) or 'rejected' (a change not applied)
     StructField("facility_id", StringType()),
     StructField("owner_id", LongType()),
     *[StructField(f, StringType()) for f in TEXT_FIELDS],
@@ -141,6 +141,9 @@ def scan_sorted(batches):
                 continue
             last_change = row["change_id"]
             state, reason = _apply(state, row)
+            if row["op"] == "delete" and reason is None:
+                out.append({"kind": "deleted", "facility_id": row["facility_id"], "owner_id": row["owner_id"],
+                            "change_id": row["change_id"], "op": "delete", "updated_at": row["changed_at"]})
             if reason is not None:
                 out.append({"kind": "rejected", "facility_id": row["facility_id"], "owner_id": row["owner_id"],
                             "change_id": row["change_id"], "op": row["op"], "reject_reason": reason})
@@ -150,7 +153,7 @@ def scan_sorted(batches):
 
 
 def fold_changes(registry: DataFrame, changes: DataFrame) -> DataFrame:
-    """Final registry rows (``kind`` = 'facility') and changes not applied (``kind`` = 'rejected').
+    """Final registry rows (``kind`` = 'facility'), applied deletes ('deleted') and changes not applied ('rejected').
 
     Snapshot rows and changes are hash-partitioned by facility_id and sorted by facility, then
     time; each partition is folded in one sequential pass (``mapInPandas``), so the cost is one
@@ -180,3 +183,17 @@ def current_registry(folded: DataFrame) -> DataFrame:
 def rejected_changes(folded: DataFrame) -> DataFrame:
     return folded.where(F.col("kind") == "rejected").select("change_id", "facility_id", "owner_id", "op",
                                                             "reject_reason")
+
+
+def without_deleted(readings: DataFrame, folded: DataFrame) -> DataFrame:
+    """Readings that the deletes of facilities leave.
+
+    A facility that is gone loses all its readings. One that was created again after its last delete keeps
+    those submitted since.
+    """
+    gone = folded.groupBy("facility_id").agg(
+        F.max(F.when(F.col("kind") == "deleted", F.col("updated_at"))).alias("__deleted_at"),
+        F.bool_or(F.col("kind") == "facility").alias("__present")).where("__deleted_at is not null")
+    since = F.col("__present") & (F.col("submitted_at") > F.col("__deleted_at"))
+    return (readings.join(gone, "facility_id", "left").where(F.col("__deleted_at").isNull() | F.coalesce(since, F.lit(False)))
+            .select(*readings.columns))

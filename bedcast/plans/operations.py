@@ -114,8 +114,7 @@ def registry_apply_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     current = save_table(spark, reg.current_registry(folded), "registry")
     write_parquet(reg.rejected_changes(folded), fresh_folder(spark, "registry-rejected-changes"))
     readings = read_table(spark, tables_dir, "occupancy_readings")
-    deleted = registry.select("facility_id").join(current.select("facility_id"), "facility_id", "left_anti")
-    write_parquet(readings.join(deleted, "facility_id", "left_anti"), fresh_folder(spark, "readings-after-deletes"))
+    write_parquet(reg.without_deleted(readings, folded), fresh_folder(spark, "readings-after-deletes"))
     return current
 
 

@@ -7,6 +7,9 @@ the jobs use, and skips files that lack them instead of failing.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,14 +39,22 @@ def write_weather_files(df: DataFrame, folder: str) -> str:
 
 
 def read_weather_files(spark: SparkSession, folder: str) -> DataFrame:
-    """All ``*.csv`` files under ``folder`` (any depth) as typed hourly rows with the source file name."""
-    raw = (spark.read.options(**_CSV).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
-           .csv(folder))
-    missing = [h for h in WEATHER_HEADERS if h not in raw.columns]
-    if missing:
-        raise ValueError(f"weather files lack columns {missing}")
+    """All ``*.csv`` files under ``folder`` (any depth) as typed hourly rows with the source file name.
+
+    Columns are found by name, in whatever order a file has them. Files with equal headers are read together.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").text(folder)
+    is_header = F.lit(True)
+    for name in WEATHER_HEADERS:
+        is_header &= F.col("value").contains(name)
+    headers = (lines.where(is_header).groupBy("value").agg(F.collect_set("_metadata.file_path").alias("paths"))
+               .orderBy("value").collect())  # one row for each layout
+    if not headers:
+        raise ValueError(f"no weather file has the columns {list(WEATHER_HEADERS)}")
     typed = [F.col(f"`{h}`").try_cast(WEATHER_HEADERS_TYPES[c]).alias(c) for h, c in WEATHER_HEADERS.items()]
-    return raw.select(*typed, F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("source_file"))
+    name = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("source_file")
+    return reduce(DataFrame.unionByName, (
+        spark.read.options(**_CSV).csv([unquote(p) for p in sorted(h["paths"])]).select(*typed, name) for h in headers))
 
 
 WEATHER_HEADERS_TYPES = {f.name: f.dataType for f in WEATHER_HOURLY.fields}

@@ -48,3 +48,21 @@ def test_fold_rules(spark):
     rejected = {r["change_id"]: r["reject_reason"] for r in reg.rejected_changes(folded).collect()}
     assert rejected == {1: "not_owner", 5: "unknown_facility", 7: "invalid_create", 8: "invalid_create",
                         9: "invalid_create", 13: "unknown_facility"}
+
+
+def test_readings_of_deleted_facilities(spark):
+    no_text = (None,) * 4
+    snapshot = spark.createDataFrame([("kept", 1, "Alpha", "1 St", "", "", "", "", 40, T0, None)], FACILITY_REGISTRY)
+    changes = spark.createDataFrame([
+        (1, "brief", 2, "create", t(1), "Beta", "2 St", "10", *no_text),
+        (2, "brief", 2, "delete", t(5), None, None, None, *no_text),
+        (3, "again", 3, "create", t(1), "Gamma", "3 St", "10", *no_text),
+        (4, "again", 3, "delete", t(5), None, None, None, *no_text),
+        (5, "again", 3, "create", t(6), "Gamma", "3 St", "10", *no_text),
+        (6, "kept", 9, "delete", t(5), None, None, None, *no_text),  # not the owner
+    ], FACILITY_CHANGES)
+    readings = spark.createDataFrame(
+        [(f, t(h)) for f in ("brief", "again", "kept", "unknown") for h in (2, 8)] + [("again", None)],
+        "facility_id string, submitted_at timestamp")
+    left = reg.without_deleted(readings, reg.fold_changes(snapshot, changes)).groupBy("facility_id").count().collect()
+    assert {r["facility_id"]: r["count"] for r in left} == {"again": 1, "kept": 2, "unknown": 2}

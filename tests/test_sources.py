@@ -7,7 +7,10 @@ import tempfile
 
 import pytest
 
+from bedcast.schemas import OCCUPANCY_EXTRACTS
 from bedcast.sources.extract_files import read_extract_files
+from bedcast.sources.weather_files import WEATHER_HEADERS, read_weather_files
+from bedcast.streaming.sources import landing_stream, run_to_end
 
 
 def _write(path: str, text: str) -> str:
@@ -42,3 +45,19 @@ def test_missing_paths_are_skipped_unless_strict(spark):
         read_extract_files(spark, [good, missing], strict=True).count()
     with pytest.raises(FileNotFoundError):
         read_extract_files(spark, [missing])
+
+
+def test_weather_columns_are_found_by_name(spark, tmp_path):
+    values = {h: "1" for h in WEATHER_HEADERS} | {"Temp (°C)": "-7.5", "Rel Hum (%)": "80"}
+    for file, names in {"a b.csv": list(values), "c.csv": list(values)[::-1], "lacking.csv": ["Year", "Month"]}.items():
+        _write(str(tmp_path / "2021" / file), ",".join(names) + "\n" + ",".join(values[n] for n in names) + "\n")
+    rows = read_weather_files(spark, str(tmp_path)).collect()
+    assert [(r["temp_c"], r["rel_humidity"]) for r in rows] == [("-7.5", 80)] * 2
+
+
+def test_streamed_csv_lines_name_their_file(spark, tmp_path):
+    names = [f.name for f in OCCUPANCY_EXTRACTS if f.name != "source_file"]
+    _write(str(tmp_path / "in"), ",".join(names) + "\n" + ",".join("1" for _ in names) + "\n")
+    stream = landing_stream(spark, str(tmp_path / "in"), OCCUPANCY_EXTRACTS, "csv")
+    run_to_end(stream.writeStream.format("memory").queryName("csv_lines").trigger(availableNow=True).start())
+    assert [r["source_file"] for r in spark.table("csv_lines").collect()] == ["part-0.csv"]
