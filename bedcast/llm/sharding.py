@@ -71,10 +71,9 @@ def shuffle_into_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 1, ta
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Places all documents in eight shards whose row counts differ by one at most."""
-    text = F.col("text")
-    docs = read_corpus(spark, tables_dir).select(
-        "doc_id", (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("size"),
-        F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"))
-    return shuffle_into_shards(docs).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), F.col("shard").cast("int"), "slot", F.lit(None).cast("int").alias("grown_shard"))
+    """Places all documents, with their texts, in eight shards; size and checksum are those of the texts that arrived."""
+    placed = shuffle_into_shards(read_corpus(spark, tables_dir).select("doc_id", "text"))
+    text = F.coalesce("text", F.lit(""))
+    return placed.select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), F.col("shard").cast("int"), "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections import Counter
 
 from pyspark.sql import functions as F
 
-from bedcast.llm.sharding import communication_matrix, shuffle_into_shards
+from bedcast.llm import sharding
+from bedcast.llm.sharding import communication_matrix, document_shards, shuffle_into_shards
 from bedcast.llm.syncmers import anchors, document_fingerprints, likeness
 from tests.llm.corpus import copied_corpus
 
@@ -22,6 +24,20 @@ def test_shards(spark):
     assert shuffle_into_shards(docs.limit(0)).count() == 0
 
 
+def test_texts_reach_their_shards(spark, tmp_path, monkeypatch):
+    rows = copied_corpus()
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+
+    def changed(docs):
+        return shuffle_into_shards(docs).withColumn("text", F.concat(F.coalesce("text", F.lit("")), F.lit("!")))
+
+    for place, end in ((shuffle_into_shards, ""), (changed, "!")):
+        monkeypatch.setattr(sharding, "shuffle_into_shards", place)
+        found = {r["doc_id"]: (r["size"], r["text_crc32"]) for r in document_shards(spark, str(tmp_path)).collect()}
+        texts = {i: ((t or "") + end).encode() for i, t in rows}
+        assert found == {i: (len(t) + 1, zlib.crc32(t)) for i, t in texts.items()}
+
+
 def test_matrix():
     sent = communication_matrix([500, 0, 1500], 4, 3)
     assert [sum(x) for x in sent] == [500, 0, 1500]
