@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import zlib
+from bisect import bisect_left
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from bedcast.llm import sharding
 from bedcast.llm.sharding import communication_matrix, document_shards, shuffle_into_shards
-from bedcast.llm.syncmers import anchors, document_fingerprints, likeness
+from bedcast.llm.syncmers import _longest_chain, anchors, document_fingerprints, likeness
 from tests.llm.corpus import copied_corpus
 
 
@@ -68,7 +70,33 @@ def test_fingerprints(spark, tmp_path):
 def test_anchors_do_not_depend_on_context(spark):
     middle = " ".join(f"m{i}" for i in range(30))
     df = spark.createDataFrame([(middle, f"a b c {middle} d e"), (None, " ")], "x string, y string")
-    a, b = anchors(F.col("x"), 1000), anchors(F.col("y"), 1000)
+    a, b = anchors(F.col("x")), anchors(F.col("y"))
     rows = df.select(a.alias("a"), b.alias("b"), likeness(a, b).alias("same")).collect()
-    assert len(rows[0]["a"]) > 10 and set(rows[0]["a"]) <= set(rows[0]["b"])
+    assert len(rows[0]["a"]) > 10 and {x + 3 for x in rows[0]["a"]} <= set(rows[0]["b"])  # three words further on
     assert (rows[1]["a"], rows[1]["b"], rows[1]["same"]) == ([], [], 1.0)
+
+
+def test_likeness_follows_places(spark):
+    def text(name: str, n: int) -> str:
+        return " ".join(f"{name}{i}" for i in range(n))
+
+    passage, p, q, r = text("s", 300), text("p", 200), text("q", 200), text("r", 200)
+    pairs = [
+        (f"{text('a', 9000)} {passage} {text('b', 9000)}", f"{text('c', 5000)} {passage} {text('d', 12000)}"),
+        (f"{p} {q}", f"{q} {p}"), (f"{p} {q} {r}", f"{r} {p} {q}"), (f"{p} {q}", f"{p} new {q}"), ("ha " * 50, "ha " * 100), (p, p)]
+    same = [r[0] for r in spark.createDataFrame([(i, *x) for i, x in enumerate(pairs)], "i int, x string, y string").select(
+        likeness(anchors(F.col("x")), anchors(F.col("y"))), "i").orderBy("i").collect()]
+    assert 0.005 < same[0] < 0.02
+    assert 0.25 < same[1] < 0.42 and 0.4 < same[2] < 0.6
+    assert 0.95 < same[3] < 1 and 0.4 < same[4] < 0.6 and same[5] == 1
+
+
+def test_longest_chain(spark):
+    rng = random.Random(5)
+    orders = [rng.sample(range(n), n) for n in (0, 1, 2, 5, 9, 30, 30, 80)] + [[3, 4, 5, 0, 1, 2, 6, 7]]
+    for order, n in spark.createDataFrame([(x,) for x in orders], "x array<long>").select("x", _longest_chain(F.col("x"))).collect():
+        ends = []
+        for x in order:
+            at = bisect_left(ends, x)
+            ends[at:at + 1] = [x]
+        assert n == len(ends), order
