@@ -47,7 +47,7 @@ def _told_apart(found: Column) -> Column:
 
 
 def anchors(text: Column) -> Column:
-    """Sorted array of all anchors with their places; a text of one to three words has one anchor, an empty or null text none."""
+    """Sorted array of all anchors with their places; a text without a run that qualifies has one anchor, an empty or null text none."""
     words = F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
     hashes = _bound(words, lambda w: F.transform(w, lambda x: F.xxhash64(x)))
 
@@ -59,7 +59,7 @@ def anchors(text: Column) -> Column:
         pairs = F.transform(F.sequence(F.lit(0), F.size(h) - 2), lambda i: F.xxhash64(h[i], h[i + 1]))
         whole = F.array(_packed(F.hash(h), F.lit(0)))
         return F.when(F.size(h) == 0, F.array().cast("array<long>")).when(F.size(h) < RUN_WORDS, whole).otherwise(
-            _bound(_bound(pairs, pick), _told_apart))
+            _bound(_bound(pairs, pick), lambda found: F.when(F.size(found) == 0, whole).otherwise(_told_apart(found))))
 
     return _bound(hashes, of)
 

@@ -100,3 +100,11 @@ def test_longest_chain(spark):
             at = bisect_left(ends, x)
             ends[at:at + 1] = [x]
         assert n == len(ends), order
+
+
+def test_texts_of_four_words_have_an_anchor(spark):
+    texts = [(f"k{i} l{i} m{i} n{i}",) for i in range(60)]
+    a = anchors(F.col("x"))
+    rows = spark.createDataFrame(texts, "x string").select(a.alias("a"), likeness(a, anchors(F.lit("four quite other words"))).alias("same")).collect()
+    assert {len(r["a"]) for r in rows} == {1} and len({r["a"][0] for r in rows}) == 60
+    assert {r["same"] for r in rows} == {0.0}
