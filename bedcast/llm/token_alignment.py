@@ -21,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +29,7 @@ from pyspark.sql import types as T
 from bedcast.llm.documents import read_corpus, saved
 from bedcast.llm.text_arrays import blocks
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 #: Split pattern of the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -155,7 +156,8 @@ def align_tokens(docs: DataFrame, ranks_path: str, pieces_path: str, id_col: str
         files = docs.sparkSession.sparkContext.broadcast((ranks.read(), pieces.read()))
     ids = T.ArrayType(docs.schema[id_col].dataType)
     ints, longs = T.ArrayType(T.IntegerType()), T.ArrayType(T.LongType())
-    kinds = {"ids": ids, "per_text": ints, "windows": ints, "tokens": ints, "sizes": ints, "pairs": longs, "counts": longs}
+    packed = T.BinaryType()  # compressed, as these pass through a shuffle
+    kinds = {"ids": ids, "per_text": ints, "pairs": longs, "counts": longs, "windows": packed, "tokens": packed, "sizes": packed}
     encoded = T.StructType([T.StructField(name, kind) for name, kind in kinds.items()])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,8 +169,9 @@ def align_tokens(docs: DataFrame, ranks_path: str, pieces_path: str, id_col: str
             pairs, place = np.unique(aligned.pairs, return_inverse=True)
             uses = np.bincount(found[1], minlength=len(found[3]))
             counts = np.bincount(place, uses[aligned.window], len(pairs)).astype(np.int64)
-            arrays = [part.column(id_col), *(pa.array(x) for x in (*found, pairs, counts))]
-            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in arrays], names=encoded.names)
+            arrays = [part.column(id_col), *(pa.array(x) for x in (found[0], pairs, counts))]
+            lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in arrays]
+            yield pa.RecordBatch.from_arrays([*lists, *(pa.array([zstandard.compress(x.tobytes())]) for x in found[1:])], names=encoded.names)
 
     table = saved(docs.select(id_col, text_col).mapInArrow(encode, encoded).withColumn("block", F.monotonically_increasing_id()), "token-windows")
     seen = table.select("block", F.explode(F.arrays_zip("pairs", "counts")).alias("p")).select("block", F.col("p.pairs").alias("pair"), F.col("p.counts").alias("n"))
@@ -182,8 +185,8 @@ def align_tokens(docs: DataFrame, ranks_path: str, pieces_path: str, id_col: str
         pair = load_pair(*files.value)
         for batch in batches:
             for k in range(batch.num_rows):
-                row = {name: batch.column(name).slice(k, 1).flatten() for name in batch.schema.names}
-                per_text, windows, tokens, sizes = (row[n].to_numpy() for n in ("per_text", "windows", "tokens", "sizes"))
+                row = {name: batch.column(name).slice(k, 1).flatten() for name in ("ids", "per_text", "answers")}
+                windows, tokens, sizes = (np.frombuffer(zstandard.decompress(batch.column(n)[k].as_py()), np.int32) for n in ("windows", "tokens", "sizes"))
                 aligned = align_windows(pair, tokens, sizes)
                 pairs, total, best = (x.to_numpy(zero_copy_only=False) for x in row["answers"].flatten())
                 order = np.argsort(pairs)
@@ -193,7 +196,7 @@ def align_tokens(docs: DataFrame, ranks_path: str, pieces_path: str, id_col: str
                     all_links = np.concatenate([[0], np.cumsum(value[place])])
                     link_ends = np.cumsum(sums[3])
                     sums.append(all_links[link_ends] - all_links[link_ends - sums[3]])
-                bounds = np.concatenate([[0], np.cumsum(per_text)])
+                bounds = np.concatenate([[0], np.cumsum(row["per_text"].to_numpy())])
                 columns = [np.diff(np.concatenate([[0], np.cumsum(x[windows])])[bounds]) for x in sums]
                 groups = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), aligned.text.take(pa.array(windows))), "")
                 yield pa.RecordBatch.from_arrays([row["ids"], *(pa.array(x.astype(np.int64)) for x in columns), pc.utf8_rtrim(groups, ";")], names=result.names)
