@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bedcast.operators.series import SERIES_KEY, SERIES_ORDER, series_look_back
+from bedcast.operators.series import SERIES_KEY, SERIES_ORDER
 
 STEPS = 7
 INPUTS = 7
@@ -28,22 +28,25 @@ def window_mean(w: Column) -> Column:
 def last_inputs(lines: DataFrame, inputs: int = INPUTS) -> DataFrame:
     """Per series with at least ``inputs`` lines: its last date and its last ``inputs`` occupancies, oldest first.
 
-    The look-back runs on the series (sliced when a series is very large); the last row of each
-    series is then picked with a partial-then-final ``max_by`` aggregate.
+    Each partition passes on at most ``inputs`` lines of a series (Spark limits ranked groups before the
+    shuffle), so a very large series needs no special care.
     """
-    framed, _ = series_look_back(lines.select(*SERIES_KEY, *SERIES_ORDER, "occupancy"), inputs - 1)
-    window = F.concat(F.transform("prev", lambda s: s.getField("occupancy").cast("double")),
-                      F.array(F.col("occupancy").cast("double")))
-    last = framed.groupBy(*SERIES_KEY).agg(
-        F.max_by(F.struct(F.col("date").alias("last_date"), window.alias("w")), F.col("position")).alias("last"),
-        F.count(F.lit(1)).alias("n"))
-    return last.where(F.col("n") >= inputs).select(*SERIES_KEY, "last.last_date", "last.w")
+    newest = Window.partitionBy(*SERIES_KEY).orderBy(*[F.col(c).desc() for c in SERIES_ORDER])
+    ranked = lines.select(*SERIES_KEY, *SERIES_ORDER, "occupancy").withColumn("age", F.row_number().over(newest))
+    rows = F.array_sort(F.collect_list(F.struct((-F.col("age")).alias("at"), F.col("occupancy").cast("double").alias("x"))))
+    last = ranked.where(F.col("age") <= inputs).groupBy(*SERIES_KEY).agg(F.max("date").alias("last_date"), rows.alias("rows"))
+    return last.where(F.size("rows") >= inputs).select(*SERIES_KEY, "last_date", F.col("rows.x").alias("w"))
 
 
 def recursive_forecast(lines: DataFrame, model: Callable[[Column], Column] = window_mean, steps: int = STEPS,
                        inputs: int = INPUTS) -> DataFrame:
     """One row per series and step 1..``steps``: target_date = last date + step days, and the forecast."""
-    state = last_inputs(lines, inputs)
+    return forecast_steps(last_inputs(lines, inputs), model, steps, inputs)
+
+
+def forecast_steps(state: DataFrame, model: Callable[[Column], Column] = window_mean, steps: int = STEPS,
+                   inputs: int = INPUTS) -> DataFrame:
+    """The forecasts that follow the rows of ``last_inputs``; other columns of ``state`` are not returned."""
     for step in range(1, steps + 1):
         state = state.withColumn(f"p{step}", model(F.col("w")))
         state = state.withColumn("w", F.concat(F.slice(F.col("w"), 2, inputs - 1), F.array(F.col(f"p{step}"))))
