@@ -24,7 +24,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 def save_table(spark: SparkSession, df: DataFrame, label: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet to a fresh folder and return it read back, columns in the same order."""
     path = write_parquet(df, fresh_folder(spark, label), partition_by)
-    back = spark.read.schema(df.schema).parquet(path) if not partition_by else spark.read.parquet(path)
+    back = spark.read.schema(df.schema).parquet(path)
     return back.select(*df.columns)
 
 
