@@ -25,6 +25,16 @@ AREA_FEATURES = ["area_code", "income_scaled", "density_scaled", "transit_score"
 FEATURES = DAY_FEATURES + AREA_FEATURES
 
 
+def calendar_values(d: Column) -> dict[str, Column]:
+    """The calendar features of a day, in the order of ``DAY_FEATURES``."""
+    return {
+        "year": F.year(d), "month": F.month(d), "weekday": weekday(d), "day": F.dayofmonth(d),
+        "iso_week": F.weekofyear(d), "quarter": F.quarter(d), "season": season(d),
+        "is_weekend": (weekday(d) >= 5).cast("int"), "is_month_end": (d == F.last_day(d)).cast("int"),
+        "is_month_start": (F.dayofmonth(d) == 1).cast("int"),
+    }
+
+
 def day_context(dates: DataFrame, hourly: DataFrame, holidays: DataFrame) -> DataFrame:
     """Per distinct date: calendar and holiday flags, temperature (observed, else the month's
     climatology), observed rain (0 when absent) and weather severity."""
@@ -41,10 +51,7 @@ def day_context(dates: DataFrame, hourly: DataFrame, holidays: DataFrame) -> Dat
     temp = F.coalesce(F.col("__t"), F.col("__clim"))
     rain = F.coalesce(F.col("__r"), F.lit(0.0))
     cols: dict[str, Column] = {
-        "year": F.year(d), "month": F.month(d), "weekday": weekday(d), "day": F.dayofmonth(d),
-        "iso_week": F.weekofyear(d), "quarter": F.quarter(d), "season": season(d),
-        "is_weekend": (weekday(d) >= 5).cast("int"), "is_month_end": (d == F.last_day(d)).cast("int"),
-        "is_month_start": (F.dayofmonth(d) == 1).cast("int"), "is_holiday": F.col("__h").isNotNull().cast("int"),
+        **calendar_values(d), "is_holiday": F.col("__h").isNotNull().cast("int"),
         "temp_mean": temp, "rain_mm": rain, "weather_severity": severity(temp, rain),
     }
     return joined.select("date", *[c.cast("double").alias(n) for n, c in cols.items()])

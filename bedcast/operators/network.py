@@ -60,6 +60,21 @@ def seasonal_baselines(daily: DataFrame, value: str = "avg_occupancy_per_shelter
             .select("date", "weekday", "month", "avg", "weekday_mean", "month_mean"))
 
 
+def growing_baselines(daily: DataFrame, value: str = "avg_occupancy_per_shelter") -> DataFrame:
+    """Per day the mean values of all weekdays and all months so far, that day included.
+
+    ``weekday_means`` starts with Monday and ``month_means`` with January; a weekday or month that has not come
+    up yet has the mean of all days so far. A later day never changes an earlier row.
+    """
+    so_far = _by_date().rowsBetween(Window.unboundedPreceding, 0)
+    x, d = F.col(value), F.col("date")
+
+    def means(part: Column, numbers: range) -> Column:
+        return F.array(*[F.coalesce(F.avg(F.when(part == k, x)).over(so_far), F.avg(x).over(so_far)) for k in numbers])
+
+    return daily.select("date", means(weekday(d), range(7)).alias("weekday_means"), means(F.month(d), range(1, 13)).alias("month_means"))
+
+
 def window_split(daily: DataFrame, value: str = "avg_occupancy_per_shelter", steps: int = WINDOW_STEPS,
                  skip: int = 7, train_share: float = 0.8, fit_share: float = 0.8) -> DataFrame:
     """Sliding windows of ``steps`` values labelled with the next value, split chronologically.
