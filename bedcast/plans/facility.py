@@ -6,7 +6,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedcast.functions.numbers import round_even, truncated_count
@@ -77,6 +77,13 @@ def train_area_forecaster(spark: SparkSession, tables_dir: str,
     return pipe.fit(train), train
 
 
+def scaled_forecast(raw: Column, cap: Column) -> tuple[Column, Column]:
+    """People and utilization percent from a forecast utilization and a site's spaces (null when not known)."""
+    s = F.greatest(F.lit(0.0), F.least(raw * cap / 100.0, cap.cast("double")))
+    predicted = F.when(cap.isNotNull(), round_even(s, 0)).otherwise(round_even(F.greatest(F.lit(0.0), raw), 0))
+    return predicted, F.when(cap.isNotNull(), round_even(s * 100.0 / cap, 1))
+
+
 def facility_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast every valid request for each requested date, scaled to the site's capacity.
 
@@ -94,9 +101,7 @@ def facility_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
                         ["area_code", "target_date"], "left")
     cap = truncated_count(F.col("max_capacity"))
     cap = F.when(cap > 0, cap)
-    s = F.greatest(F.lit(0.0), F.least(F.col("raw") * cap / 100.0, cap.cast("double")))
-    predicted = F.when(cap.isNotNull(), round_even(s, 0)).otherwise(round_even(F.greatest(F.lit(0.0), F.col("raw")), 0))
-    util = F.when(cap.isNotNull(), round_even(s * 100.0 / cap, 1))
+    predicted, util = scaled_forecast(F.col("raw"), cap)
     prof = read_table(spark, tables_dir, "area_profile").select(F.col("area").alias("__pa"), "display_name",
                                                                 "description")
     out = scored.join(F.broadcast(prof), F.col("area") == F.col("__pa"), "left").select(
@@ -112,5 +117,3 @@ def facility_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.col("area_description").alias("description"), "area_code").alias("sector_info"))
     write_json(nested, fresh_folder(spark, "facility-forecasts-json"))
     return saved.drop("area_description")
-
-

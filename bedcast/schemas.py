@@ -60,6 +60,10 @@ OCCUPANCY_READINGS = _schema(
     ("notes", S), ("submitted_at", TimestampType()), ("seq", L),
 )
 
+SHELTER_READINGS = _schema(
+    ("reading_id", L), ("shelter_name", S), ("shelter_address", S), ("shelter_postal_code", S), ("max_capacity", L),
+    ("reading_date", S), ("occupancy", S), ("submitted_at", TimestampType()), ("seq", L),
+)
 ALERT_ACKS = _schema(("ack_id", L), ("owner_id", L), ("reading_id", L), ("acked_at", TimestampType()))
 
 FORECAST_REQUESTS = _schema(
@@ -77,6 +81,7 @@ TABLES: dict[str, StructType] = {
     "facility_registry": FACILITY_REGISTRY,
     "facility_changes": FACILITY_CHANGES,
     "occupancy_readings": OCCUPANCY_READINGS,
+    "shelter_readings": SHELTER_READINGS,
     "alert_acks": ALERT_ACKS,
     "forecast_requests": FORECAST_REQUESTS,
 }
