@@ -11,6 +11,7 @@ from bedcast.session import fresh_folder
 
 #: Names of the two columns that identify a row by its id and text; equal rows share them.
 ROW_KEY = ["__row_text", "__row_id"]
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_corpus(spark: SparkSession, tables_dir: str, name: str = "documents") -> DataFrame:
@@ -26,8 +27,16 @@ def with_row_key(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def saved(df: DataFrame, label: str) -> DataFrame:
-    """Writes a table into a new folder under the shared checkpoint folder and reads it back."""
+    """Writes a table into a new folder under the shared checkpoint folder and reads it back.
+
+    The query's shuffle files go as soon as the table is written, as nothing reads them again.
+    """
     spark = df.sparkSession
     path = fresh_folder(spark, label)
-    df.write.parquet(path)
+    before = spark.conf.get(_CLEAN_UP, "false")
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEAN_UP, before)
     return spark.read.schema(df.schema).parquet(path)

@@ -26,6 +26,8 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 #: Shingles in one block of a tile (a tile holds two blocks, about 150 MB while it is compared).
 BLOCK_SHINGLES = 1_000_000
+#: Text whose shingles and parts a task works out at a time.
+TEXT_BYTES = 1 << 19
 _SALTS = 4
 
 
@@ -164,7 +166,7 @@ def similar_groups(
     schema = T.StructType([docs.schema[c] for c in keep]).add("n_shingles", "long").add("__set", "long").add("__band", "long")
 
     def shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in blocks(batches, text_col):
+        for part in blocks(batches, text_col, TEXT_BYTES):
             shingles, bounds = shingle_sets(*text_bytes(part.column(text_col)), shingle_words)
             sizes = np.diff(bounds)
             yield pa.RecordBatch.from_arrays(
@@ -172,7 +174,7 @@ def similar_groups(
                 names=schema.names)
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in blocks(batches, text_col):
+        for part in blocks(batches, text_col, TEXT_BYTES):
             shingles, bounds = shingle_sets(*text_bytes(part.column(text_col)), shingle_words)
             owner, keys = part_keys(shingles, bounds, percent)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(set_keys(shingles, bounds)[owner])], names=["part", "__set"])
@@ -180,8 +182,7 @@ def similar_groups(
     marked = saved(docs.select(keep).mapInArrow(shapes, schema).withColumn("__row", F.monotonically_increasing_id()), "shingle-sets")
     # The parts are computed twice, as they would take more room than the texts.
     parts = marked.select(text_col).mapInArrow(dealt, "part long, __set long")
-    short = F.col("__set").bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")  # enough to tell a few sets apart, and half the size
-    shared = saved(parts.groupBy("part").agg(F.min(short).alias("a"), F.max(short).alias("b")).where("a < b").select("part"), "shared-parts")
+    shared = saved(parts.groupBy("part").agg(F.min("__set").alias("a"), F.max("__set").alias("b")).where("a < b").select("part"), "shared-parts")
     sharing = saved(parts.join(shared, "part").distinct(), "part-members")
     hubs = saved(sharing.groupBy("part").agg(F.min("__set").alias("low")), "part-hubs")
     clusters = component_roots(sharing.join(hubs, "part").select(F.col("__set").alias("a"), F.col("low").alias("b")))

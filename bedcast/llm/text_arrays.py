@@ -12,8 +12,10 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 BLOCK_BYTES = 1 << 20
+LONG_WORD = 256
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 _powers: dict[int, np.ndarray] = {}
 
@@ -48,6 +50,7 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str, limit: int = BLOCK_BY
             to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + limit, side="right")) - 1)
             yield batch.slice(at, to - at)
             at = to
+    pa.default_memory_pool().release_unused()  # workers live on after a task
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str], limit: int = 8 << 20) -> Iterator[pa.Table]:
@@ -117,7 +120,15 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray, word: np.ndarray) -> tupl
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int = 0) -> np.ndarray:
-    return slice_hashes(data.astype(np.uint64) + np.uint64(1), starts, ends, base)
+    """64-bit hash of every word.
+
+    Certain pairs of words of 1,024 letters and more have equal polynomials whatever the base, so long words get
+    a hash of another kind.
+    """
+    hashes = slice_hashes(data.astype(np.uint64) + np.uint64(1), starts, ends, base)
+    for i in np.flatnonzero(ends - starts > LONG_WORD):
+        hashes[i] = xxhash.xxh3_64_intdigest(data[starts[i]:ends[i]].tobytes(), seed=base)
+    return hashes
 
 
 def sliding(values: np.ndarray, width: int, pick=np.minimum) -> np.ndarray:

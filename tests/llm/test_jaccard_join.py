@@ -5,9 +5,12 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from bedcast.llm.jaccard_join import similar_groups
+from bedcast.llm.jaccard_join import set_keys, shingle_sets, similar_groups
+from bedcast.llm.text_arrays import text_bytes
 from tests.llm.corpus import copied_corpus, words
 
 
@@ -51,3 +54,23 @@ def test_odd_tables(spark):
     assert sorted((r["n_shingles"], r["component_id"] or -1, r["first_of_group"]) for r in rows) == [
         (0, 4, True), (0, 4, True), (3, -1, False), (3, -1, True)]
     assert similar_groups(docs.limit(0)).count() == 0
+
+
+def test_sets_with_nearly_equal_hashes_are_linked(spark):
+    """Two similar texts whose set hashes share their lower 31 bits."""
+    base = " ".join(f"w{i}" for i in range(60))
+    texts = [f"{base} last{i}" for i in range(150_000)]
+    keys = np.concatenate([set_keys(*shingle_sets(*text_bytes(pa.array(texts[i:i + 5000])), 5)) for i in range(0, len(texts), 5000)]) & 0x7FFFFFFF
+    order = np.argsort(keys)
+    at = np.flatnonzero(keys[order][1:] == keys[order][:-1])[0]
+    docs = spark.createDataFrame([(k, texts[order[at + k]]) for k in (0, 1)], "doc_id long, text string")
+    assert {r["component_id"] for r in similar_groups(docs).collect()} == {0}
+
+
+def test_long_words_are_told_apart(spark):
+    """Words of two letters in a pattern for which polynomial hashes are equal whatever their base."""
+    for letters in (1024, 2048, 4096):
+        word = "".join("ab"[i.bit_count() % 2] for i in range(letters))
+        other = word.translate(str.maketrans("ab", "ba"))
+        docs = spark.createDataFrame([(0, word), (1, other), (2, word)], "doc_id long, text string")
+        assert {r["doc_id"]: r["component_id"] for r in similar_groups(docs).collect()} == {0: 0, 1: 1, 2: 0}
