@@ -11,7 +11,10 @@ from bedcast.session import fresh_folder
 
 #: Names of the two columns that identify a row by its id and text; equal rows share them.
 ROW_KEY = ["__row_text", "__row_id"]
-_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_SAVING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+}
 
 
 def read_corpus(spark: SparkSession, tables_dir: str, name: str = "documents") -> DataFrame:
@@ -29,14 +32,17 @@ def with_row_key(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def saved(df: DataFrame, label: str) -> DataFrame:
     """Writes a table into a new folder under the shared checkpoint folder and reads it back.
 
-    The query's shuffle files go as soon as the table is written, as nothing reads them again.
+    The query's shuffle files go as soon as the table is written, as nothing reads them again. Texts reach Python
+    tasks in small batches, as some are very long.
     """
     spark = df.sparkSession
     path = fresh_folder(spark, label)
-    before = spark.conf.get(_CLEAN_UP, "false")
-    spark.conf.set(_CLEAN_UP, "true")
+    before = {name: spark.conf.get(name, None) for name in _WHILE_SAVING}
     try:
+        for name, value in _WHILE_SAVING.items():
+            spark.conf.set(name, value)
         df.write.parquet(path)
     finally:
-        spark.conf.set(_CLEAN_UP, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     return spark.read.schema(df.schema).parquet(path)
