@@ -27,7 +27,7 @@ PERCENT = 80
 #: Shingles in one block of a tile (a tile holds two blocks, about 150 MB while it is compared).
 BLOCK_SHINGLES = 1_000_000
 #: Text whose shingles and parts a task works out at a time.
-TEXT_BYTES = 1 << 19
+TEXT_BYTES = 1 << 18
 _SALTS = 4
 
 

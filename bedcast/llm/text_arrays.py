@@ -43,6 +43,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def blocks(batches: Iterable[pa.RecordBatch], column: str, limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of the batches whose texts hold about ``limit`` bytes; a longer text is a slice of its own."""
+    pa.default_memory_pool().release_unused()  # workers live on after a task, with what it has left behind
     for batch in batches:
         _, offsets = text_bytes(batch.column(column))
         at = 0
@@ -50,7 +51,7 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str, limit: int = BLOCK_BY
             to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + limit, side="right")) - 1)
             yield batch.slice(at, to - at)
             at = to
-    pa.default_memory_pool().release_unused()  # workers live on after a task
+    pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str], limit: int = 8 << 20) -> Iterator[pa.Table]:

@@ -24,6 +24,8 @@ CATEGORIES = ("quality", "toxic")
 #: Labelled rows that the models learn from; with more labels, those with the lowest hashes of their ids.
 TRAINING_ROWS = 20_000
 FEATURES = 1 << 17
+#: Text whose features a task works out at a time.
+TEXT_BYTES = 1 << 18
 STEM_BYTES = 5
 FOLDS = 3
 THRESHOLD = 0.5
@@ -106,7 +108,7 @@ class ToxicityChain:
         models = docs.sparkSession.sparkContext.broadcast(list(self.models.values()))  # 1 MB each
 
         def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in blocks(batches, text_col):
+            for part in blocks(batches, text_col, TEXT_BYTES):
                 features, bounds = word_features(part.column(text_col))
                 found = np.zeros((part.num_rows, 0))
                 for model in models.value:
@@ -135,7 +137,7 @@ def fit_toxicity_chain(
     rows = docs.select(F.col(id_col).alias("__id"), F.col(text_col).alias("__text")).join(F.broadcast(chosen), "__id")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in blocks(batches, "__text"):
+        for part in blocks(batches, "__text", TEXT_BYTES):
             features, bounds = word_features(part.column("__text"))
             lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(features.astype(np.int32)))
             yield pa.RecordBatch.from_arrays([part.column("__id"), lists, *(part.column(f"__label{k}") for k in range(len(categories)))], names=kinds.names)
