@@ -1,7 +1,7 @@
 """Similarity join of documents on the Jaccard similarity of their word shingles.
 
-1. Every set of shingles is dealt into parts, slightly more than two linked sets can differ in. So two
-   linked sets agree on a whole part, and only sets that share a part with a different set go on.
+1. Every set of shingles is dealt into parts, more than two linked sets can differ in. So two linked sets
+   agree on several whole parts, and only sets that share as many parts with other sets go on.
 2. Sets that hang together by shared parts form a cluster, which travels to one tile. A cluster too large
    for one tile is dealt over tiles by size band, as linked sets lie in the same or in adjacent bands.
 3. In a tile, the bit counts of hashed bitmaps bound every overlap from above; where the bound is high
@@ -57,16 +57,20 @@ def size_bands(sizes: np.ndarray, percent: int) -> np.ndarray:
     return np.floor(np.log(np.maximum(sizes, 1)) / np.log(100 / (percent - 0.01))).astype(np.int64)
 
 
-def part_keys(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Set number and hash of the parts such that any two linked, different sets share at least one hash.
+def part_keys(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Set number, hash, deal and need of the parts, such that any two linked, different sets share a hash.
+
+    Each set is dealt into parts at least twice. In one of these deals, any two linked sets share as many hashes as
+    each of them needs.
 
     A set joins the groups of its own band and of the next, so that adjacent bands meet. In a group, linked sets
     differ in at most ``most`` shingles. With ``most + spare + 1`` parts they agree on more than ``spare``
     parts, so one of these has shingles unless both sets have more than ``spare`` empty parts. Such sets are
-    dealt once more with another salt, and at last their empty parts count too.
+    dealt once more with another salt, and at last their empty parts count too. A set with few empty parts needs all
+    of ``spare + 1`` common parts that are not among them.
     """
     sizes = np.diff(bounds)
-    owners, keys = [], []
+    found = []
     for step in (0, 1):
         group = size_bands(sizes, percent) + step
         largest = np.floor((100 / (percent - 0.01)) ** (group + 1)) + 1
@@ -89,12 +93,10 @@ def part_keys(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[n
             empty = parts[live] - np.bincount(owner[filled], minlength=len(live))
             again = (empty > spare[live]) & (parts[live] > 1)
             use = filled | again[owner] if salt == _SALTS - 1 else filled
-            owners.append(live[owner[use]])
-            keys.append(mix(total[use] + label[use]))
+            need = np.maximum(spare[live] + 1 - empty, 1)[owner[use]]
+            found.append((live[owner[use]], mix(total[use] + label[use]), np.full(len(need), step * _SALTS + salt), need))
             live = live[again]
-    owner, key = np.concatenate(owners), np.concatenate(keys)
-    order = np.argsort(owner, kind="stable")
-    return owner[order], key[order]
+    return tuple(np.concatenate(x) for x in zip(*found))
 
 
 def linked_sets(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -176,14 +178,18 @@ def similar_groups(
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in blocks(batches, text_col, TEXT_BYTES):
             shingles, bounds = shingle_sets(*text_bytes(part.column(text_col)), shingle_words)
-            owner, keys = part_keys(shingles, bounds, percent)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(set_keys(shingles, bounds)[owner])], names=["part", "__set"])
+            owner, keys, deal, need = part_keys(shingles, bounds, percent)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys.view(np.int64)), pa.array(set_keys(shingles, bounds)[owner]), pa.array(deal.astype(np.int8)), pa.array(need.astype(np.int32))],
+                names=["part", "__set", "deal", "need"])
 
     marked = saved(docs.select(keep).mapInArrow(shapes, schema).withColumn("__row", F.monotonically_increasing_id()), "shingle-sets")
     # The parts are computed twice, as they would take more room than the texts.
-    parts = marked.select(text_col).mapInArrow(dealt, "part long, __set long")
+    parts = marked.select(text_col).mapInArrow(dealt, "part long, __set long, deal byte, need int")
     shared = saved(parts.groupBy("part").agg(F.min("__set").alias("a"), F.max("__set").alias("b")).where("a < b").select("part"), "shared-parts")
-    sharing = saved(parts.join(shared, "part").distinct(), "part-members")
+    sharing = saved(
+        parts.join(shared, "part").groupBy("__set", "deal", "need").agg(F.collect_set("part").alias("parts"))
+        .where(F.size("parts") >= F.col("need")).select("__set", F.explode("parts").alias("part")), "part-members")
     hubs = saved(sharing.groupBy("part").agg(F.min("__set").alias("low")), "part-hubs")
     clusters = component_roots(sharing.join(hubs, "part").select(F.col("__set").alias("a"), F.col("low").alias("b")))
     members = saved(
@@ -218,8 +224,10 @@ def tile_links(members: DataFrame, shingle_words: int, percent: int, block_shing
 
     own = F.pmod(F.xxhash64("__set"), F.col("blocks")[F.col("band")]).cast("int")
     band = F.col("band")
+    # A block that meets another one is compared with itself there.
+    met = (F.col("blocks")[band] > 1) | F.map_contains_key("blocks", band - 1) | F.map_contains_key("blocks", band + 1)
     several = F.concat(
-        tiles(0, lambda j: F.xxhash64("cluster", band, F.least(own, j), band, F.greatest(own, j))),
+        F.filter(tiles(0, lambda j: F.when((j != own) | ~met, F.xxhash64("cluster", band, F.least(own, j), band, F.greatest(own, j)))), F.isnotnull),
         tiles(1, lambda j: F.xxhash64("cluster", band, own, band + 1, j)),
         tiles(-1, lambda j: F.xxhash64("cluster", band - 1, j, band, own)))
     dealt = members.join(sizes, "cluster").select(
