@@ -13,6 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 
 MAX_BINS = 16
+#: Rows of all trees that grow at the same time.
+GROUP_ROWS = 500_000
 
 
 @dataclass
@@ -33,27 +35,13 @@ def _binned(X: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
     return np.stack([np.searchsorted(e, X[:, j], side="right") for j, e in enumerate(edges)], axis=1)
 
 
-def fit_forest(X: np.ndarray, y: np.ndarray, n_trees: int = 100, max_depth: int = 10, seed: int = 42,
-               min_leaf: float = 1.0, max_bins: int = MAX_BINS) -> Forest:
-    """Fit ``n_trees`` bootstrap regression trees of depth at most ``max_depth`` (squared loss).
-
-    All trees grow together: a row of tree ``t`` is the pair (t, row), and each level's open
-    nodes of every tree are histogrammed in one pass.
-    """
-    X = np.asarray(X, dtype=np.float64)
-    y = np.asarray(y, dtype=np.float64)
-    n, f = X.shape
-    edges = [_bin_edges(X[:, j], max_bins) for j in range(f)]
-    Xb = _binned(X, edges)
-    nb = max_bins
-    n_nodes = 2 ** (max_depth + 1) - 1
-    feature = np.full((n_trees, n_nodes), -1, dtype=np.int64)
-    threshold = np.zeros((n_trees, n_nodes), dtype=np.int64)
-    value = np.zeros((n_trees, n_nodes), dtype=np.float64)
-    rng = np.random.default_rng(seed)
-    boot = np.stack([np.bincount(rng.integers(0, n, n), minlength=n) for _ in range(n_trees)]).astype(np.float64)
-    tree = np.repeat(np.arange(n_trees), n)
-    row = np.tile(np.arange(n), n_trees)
+def _grow(trees: np.ndarray, boot: np.ndarray, Xb: np.ndarray, y: np.ndarray, feature: np.ndarray, threshold: np.ndarray,
+          value: np.ndarray, max_depth: int, min_leaf: float, nb: int) -> None:
+    """Grow the numbered trees from their row weights ``boot``, into their rows of the three node tables."""
+    n, f = Xb.shape
+    n_nodes = value.shape[1]
+    tree = np.repeat(trees, n)
+    row = np.tile(np.arange(n), len(trees))
     w = boot.ravel()
     keep = w > 0
     tree, row, w = tree[keep], row[keep], w[keep]
@@ -102,6 +90,30 @@ def fit_forest(X: np.ndarray, y: np.ndarray, n_trees: int = 100, max_depth: int
         right = xa[np.arange(len(row)), bf[inv]] > bt[inv]
         tree, row, w, yr = tree[go], row[go], w[go], yr[go]
         node = 2 * node[go] + 1 + right[go]
+
+
+def fit_forest(X: np.ndarray, y: np.ndarray, n_trees: int = 100, max_depth: int = 10, seed: int = 42,
+               min_leaf: float = 1.0, max_bins: int = MAX_BINS) -> Forest:
+    """Fit ``n_trees`` bootstrap regression trees of depth at most ``max_depth`` (squared loss).
+
+    Trees grow together in groups: a row of tree ``t`` is the pair (t, row), and each level's open nodes of every
+    tree are histogrammed in one pass. A group has about ``GROUP_ROWS`` such pairs, which take some 200 MB.
+    """
+    X = np.asarray(X, dtype=np.float64)
+    y = np.asarray(y, dtype=np.float64)
+    n = len(X)
+    edges = [_bin_edges(x, max_bins) for x in X.T]
+    Xb = _binned(X, edges)
+    n_nodes = 2 ** (max_depth + 1) - 1
+    feature = np.full((n_trees, n_nodes), -1, dtype=np.int64)
+    threshold = np.zeros((n_trees, n_nodes), dtype=np.int64)
+    value = np.zeros((n_trees, n_nodes), dtype=np.float64)
+    rng = np.random.default_rng(seed)
+    group = max(1, GROUP_ROWS // n)
+    for first in range(0, n_trees, group):
+        trees = np.arange(first, min(first + group, n_trees))
+        boot = np.stack([np.bincount(rng.integers(0, n, n), minlength=n) for _ in trees]).astype(np.float64)
+        _grow(trees, boot, Xb, y, feature, threshold, value, max_depth, min_leaf, max_bins)
     return Forest(edges, feature, threshold, value, max_depth)
 
 

@@ -20,36 +20,27 @@ from bedcast.sources.files import save_table, write_json
 from bedcast.sources.tables import read_table
 
 
-def _request_sites(spark: SparkSession, tables_dir: str, use_registry: bool = False,
-                   model: geo.AreaModel | None = None) -> DataFrame:
-    """Grid rows of valid requests with the site's area, from the request's postal code and address.
+def _sites_and_windows(spark: SparkSession, tables_dir: str, model: geo.AreaModel) -> tuple[DataFrame, DataFrame]:
+    """Grid rows of valid requests with the site's area, and the feature windows of their areas and dates.
 
-    With ``use_registry`` a request bound to a registered facility takes that facility's
-    address and postal code instead.
+    The area comes from the request's own postal code and address, as a request can be for a new site.
     """
-    model = model or area_model(spark, tables_dir)
     grid = rq.request_grid(rq.validate_requests(read_table(spark, tables_dir, "forecast_requests")))
-    if not use_registry:
-        return geo.assign_areas(grid, model, "postal_code", "address")
-    reg = read_table(spark, tables_dir, "facility_registry").select(
-        F.col("facility_id").alias("__rf"), F.col("address").alias("__ra"), F.col("postal_code").alias("__rp"))
-    sited = grid.join(reg, grid["facility_id"] == reg["__rf"], "left").select(
-        "*", F.coalesce(F.col("__ra"), F.col("address")).alias("site_address"),
-        F.when(F.col("__rf").isNotNull(), F.col("__rp")).otherwise(F.col("postal_code")).alias("site_postal_code"))
-    return geo.assign_areas(sited, model, "site_postal_code", "site_address")
+    sites = geo.assign_areas(grid, model, "postal_code", "address")
+    return sites, ff.feature_windows(sites, read_table(spark, tables_dir, "weather_hourly"),
+                                     read_table(spark, tables_dir, "holiday_calendar"), model)
 
 
 def request_feature_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each valid request and date: the seven-step calendar, weather and area window the forecaster scores.
 
-    A request bound to a registered facility is placed at that facility's registered site.
+    These are the windows that ``facility_forecasts`` scores. ``facility_name`` is the registered name of the facility
+    that a request is bound to, if any.
     """
-    model = area_model(spark, tables_dir)
-    sites = _request_sites(spark, tables_dir, use_registry=True, model=model)
-    windows = ff.feature_windows(sites, read_table(spark, tables_dir, "weather_hourly"),
-                                 read_table(spark, tables_dir, "holiday_calendar"), model)
-    return sites.join(windows, ["area_code", "target_date"], "left").select(
-        "request_id", "target_date", "facility_id", "area", "area_code", "features")
+    sites, windows = _sites_and_windows(spark, tables_dir, area_model(spark, tables_dir))
+    registered = read_table(spark, tables_dir, "facility_registry").groupBy("facility_id").agg(F.min("name").alias("facility_name"))
+    return sites.join(windows, ["area_code", "target_date"], "left").join(registered, "facility_id", "left").select(
+        "request_id", "target_date", "facility_id", "facility_name", "area", "area_code", "features")
 
 
 def train_area_forecaster(spark: SparkSession, tables_dir: str,
@@ -93,9 +84,7 @@ def facility_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     areas = area_model(spark, tables_dir)
     model, _ = train_area_forecaster(spark, tables_dir, areas)
-    sites = _request_sites(spark, tables_dir, model=areas)
-    windows = ff.feature_windows(sites, read_table(spark, tables_dir, "weather_hourly"),
-                                 read_table(spark, tables_dir, "holiday_calendar"), areas)
+    sites, windows = _sites_and_windows(spark, tables_dir, areas)
     raw = model.transform(windows.select("area_code", "target_date", array_to_vector("flat").alias("raw_features")))
     scored = sites.join(raw.select("area_code", "target_date", F.col("prediction").alias("raw")),
                         ["area_code", "target_date"], "left")

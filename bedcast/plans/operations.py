@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bedcast.functions.numbers import round_half_up
 from bedcast.operators import readings as rd
 from bedcast.operators import registry as reg
 from bedcast.operators import requests as rq
+from bedcast.operators.dated_model import dot, models_by_day, season_values
 from bedcast.session import fresh_folder
 from bedcast.sources.files import save_table, write_parquet
 from bedcast.sources.tables import read_table
@@ -44,11 +45,28 @@ def facility_current_status(spark: SparkSession, tables_dir: str, as_of: dt.date
     return rd.current_status(read_table(spark, tables_dir, "facility_registry"), _accepted(spark, tables_dir), as_of)
 
 
-def seven_night_forecast(accepted: DataFrame, as_of: dt.date) -> DataFrame:
-    """Per facility: mean of its first readings over the seven nights before ``as_of`` (the baseline forecaster)."""
-    start = as_of - dt.timedelta(days=7)
-    recent = accepted.where(F.col("date").between(F.lit(start), F.lit(as_of - dt.timedelta(days=1))))
-    return rd.nightly_first(recent).groupBy("facility_id").agg(F.avg("occupancy").alias("forecast"))
+def night_forecasts(accepted: DataFrame, registry: DataFrame, as_of: dt.date) -> DataFrame:
+    """``facility_id`` and ``forecast``, the people expected on ``as_of``, for every facility with spaces.
+
+    A linear model learns from the first readings of all facilities and nights before ``as_of`` how full a night is, given the
+    week before, the last night read in it, all earlier nights and the season. A facility without readings gets what the
+    model expects of such facilities.
+    """
+    spaces = registry.where("max_capacity > 0").select("facility_id", "max_capacity")
+    past = rd.nightly_first(accepted.where(F.col("date") < F.lit(as_of))).select("facility_id", "date", "occupancy")
+    night = spaces.select("facility_id", F.lit(as_of).alias("date"), F.lit(None).cast("double").alias("occupancy"))
+    full = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("occupancy") / F.col("max_capacity")))
+    nights = past.unionByName(night).join(spaces, "facility_id").withColumn("y", full)
+    own = Window.partitionBy("facility_id").orderBy(F.date_diff("date", F.lit(dt.date(2020, 1, 1))))
+    week, ever = own.rangeBetween(-7, -1), own.rangeBetween(Window.unboundedPreceding, -1)
+    usual = F.coalesce(F.avg("y").over(ever), F.lit(0.0))
+    recent = F.coalesce(F.avg("y").over(week), usual)
+    x = [F.lit(1.0), usual, recent, F.coalesce(F.last("y").over(week), recent), F.count("y").over(ever).cast("boolean").cast("double"), *season_values(F.col("date"))]
+    rows = nights.select("facility_id", "date", "max_capacity", "y", F.lit(1.0).alias("w"), F.array(*x).alias("x"))
+    asked = rows.where(F.col("date") == F.lit(as_of))
+    model = models_by_day(rows, asked, len(x))
+    expected = F.greatest(F.lit(0.0), F.least(F.lit(1.0), dot(F.col("x"), F.col("weights"))))
+    return asked.join(model, "date").select("facility_id", (expected * F.col("max_capacity")).alias("forecast"))
 
 
 def owner_dashboard(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF,
@@ -56,13 +74,12 @@ def owner_dashboard(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAU
     """Per owner: facilities, capacity, current occupancy, utilization, unread alerts, total forecast.
 
     Facilities and alerts are aggregated per owner separately and then joined, so neither
-    side is multiplied by the other. ``forecasts`` (facility_id, forecast) defaults to the
-    seven-night mean of first readings.
+    side is multiplied by the other. ``forecasts`` (facility_id, forecast) defaults to ``night_forecasts``.
     """
     registry = read_table(spark, tables_dir, "facility_registry")
     accepted = _accepted(spark, tables_dir)
     status = rd.current_status(registry, accepted, as_of)
-    fc = forecasts if forecasts is not None else seven_night_forecast(accepted, as_of)
+    fc = forecasts if forecasts is not None else night_forecasts(accepted, registry, as_of)
     fac = status.join(fc.select(F.col("facility_id").alias("__ff"), "forecast"),
                       F.col("facility_id") == F.col("__ff"), "left")
     per_owner = fac.groupBy("owner_id").agg(

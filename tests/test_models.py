@@ -5,7 +5,9 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from bedcast.operators import forest
 from bedcast.operators.forest import fit_forest, predict_forest
+from bedcast.operators.series_models import series_forests
 from bedcast.plans import facility, forecasting, geo, models, network, operations, recommendations, sequences
 from bedcast.plans.common import occupancy_lines
 from bedcast.sources.tables import read_table
@@ -149,13 +151,30 @@ def test_registry_reads(spark, small_dir):
     assert read_table(spark, small_dir, "facility_registry").count() > 0
 
 
-def test_large_series_path(spark, small_dir):
-    """Series above the size limit are fitted by MLlib instead of in one pandas call."""
-    from bedcast.operators.series_models import series_forests
-
+def test_shares_of_long_series(spark, small_dir):
+    """Series dealt over several pandas calls keep every line once, and forecasts stay as good."""
     lines = occupancy_lines(spark, small_dir)
-    out = series_forests(lines, n_trees=10, max_depth=5, max_rows_per_key=0)
-    test_rows = out.where(F.col("date") >= "2019-01-01")
-    assert test_rows.count() > 0
-    assert test_rows.where(F.col("forecast").isNull() | (F.col("forecast") < 0)).isEmpty()
-    assert out.where((F.col("date") < "2019-01-01") & F.col("forecast").isNotNull()).isEmpty()
+    whole, dealt = (
+        series_forests(lines, n_trees=10, max_depth=5, fit_rows=rows).groupBy(
+            "shelter_name", "program_name", (F.col("date") >= "2019-01-01").alias("is_test"), F.col("forecast").isNull().alias("none")).agg(
+            F.count("*").alias("n"), F.avg(F.abs(F.col("forecast") - F.col("occupancy"))).alias("error")).orderBy("shelter_name", "program_name", "is_test").collect()
+        for rows in (100_000, 150))
+    assert [r[:5] for r in whole] == [r[:5] for r in dealt] and len(whole) > 1
+    assert all(r["is_test"] != r["none"] for r in dealt)
+    assert all(b["error"] < 1.5 * a["error"] + 1 for a, b in zip(whole, dealt) if a["is_test"])
+
+
+def test_trees_do_not_depend_on_their_group(monkeypatch):
+    rng = np.random.default_rng(3)
+    X, y = rng.normal(size=(300, 4)), rng.normal(size=300)
+    whole = predict_forest(fit_forest(X, y, n_trees=9, max_depth=5), X)
+    monkeypatch.setattr(forest, "GROUP_ROWS", 700)
+    assert np.array_equal(whole, predict_forest(fit_forest(X, y, n_trees=9, max_depth=5), X))
+
+
+def test_request_windows_are_those_that_forecasts_score(spark, mid_dir):
+    windows = facility.request_feature_windows(spark, mid_dir)
+    key = ["request_id", "target_date", "area", "area_code"]
+    forecasts = facility.facility_forecasts(spark, mid_dir).select(key)
+    assert windows.count() == forecasts.count() > 0
+    assert windows.select(key).exceptAll(forecasts).isEmpty() and windows.where("features is null").isEmpty()
