@@ -11,16 +11,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bedcast.llm.components import component_roots
 from bedcast.llm.documents import read_corpus, saved
-from bedcast.llm.text_arrays import LOWER, SPACES, blocks, expand, mix, slice_hashes, text_bytes, whole_groups, word_bounds, word_hashes
+from bedcast.llm.text_arrays import LOWER, SPACES, blocks, expand, first_of_each, mix, slice_hashes, text_bytes, whole_groups, word_bounds, word_hashes
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -28,6 +29,8 @@ PERCENT = 80
 BLOCK_SHINGLES = 1_000_000
 #: Text whose shingles and parts a task works out at a time.
 TEXT_BYTES = 1 << 18
+#: Turns in which the parts are shuffled; the texts are read once in each.
+PART_TURNS = 2
 _SALTS = 4
 
 
@@ -175,20 +178,11 @@ def similar_groups(
                 [*(part.column(c) for c in keep), pa.array(sizes), pa.array(set_keys(shingles, bounds)), pa.array(size_bands(sizes, percent))],
                 names=schema.names)
 
-    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in blocks(batches, text_col, TEXT_BYTES):
-            shingles, bounds = shingle_sets(*text_bytes(part.column(text_col)), shingle_words)
-            owner, keys, deal, need = part_keys(shingles, bounds, percent)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.view(np.int64)), pa.array(set_keys(shingles, bounds)[owner]), pa.array(deal.astype(np.int8)), pa.array(need.astype(np.int32))],
-                names=["part", "__set", "deal", "need"])
-
     marked = saved(docs.select(keep).mapInArrow(shapes, schema).withColumn("__row", F.monotonically_increasing_id()), "shingle-sets")
-    # The parts are computed twice, as they would take more room than the texts.
-    parts = marked.select(text_col).mapInArrow(dealt, "part long, __set long, deal byte, need int")
-    shared = saved(parts.groupBy("part").agg(F.min("__set").alias("a"), F.max("__set").alias("b")).where("a < b").select("part"), "shared-parts")
+    texts = marked.where("n_shingles > 0").select(F.col(text_col).alias("text"), "__set")
+    shared = [saved(shared_parts(texts, turn, shingle_words, percent), "shared-parts") for turn in range(PART_TURNS)]
     sharing = saved(
-        parts.join(shared, "part").groupBy("__set", "deal", "need").agg(F.collect_set("part").alias("parts"))
+        reduce(DataFrame.unionByName, shared).groupBy("__set", "deal", "need").agg(F.collect_set("part").alias("parts"))
         .where(F.size("parts") >= F.col("need")).select("__set", F.explode("parts").alias("part")), "part-members")
     hubs = saved(sharing.groupBy("part").agg(F.min("__set").alias("low")), "part-hubs")
     clusters = component_roots(sharing.join(hubs, "part").select(F.col("__set").alias("a"), F.col("low").alias("b")))
@@ -211,6 +205,29 @@ def similar_groups(
         (alone | (F.col("first.row") == F.col("__row"))).alias("first_of_group"))
 
 
+def shared_parts(texts: DataFrame, turn: int, shingle_words: int, percent: int) -> DataFrame:
+    """Parts that different sets have in common, with these sets: ``part``, ``__set``, ``deal``, ``need``.
+
+    All parts together take more room than the texts, so each turn shuffles its share of them. A task deals equal
+    sets once, so a part of many copies has no more rows than there are tasks.
+    """
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in blocks(first_of_each(batches, "__set"), "text", TEXT_BYTES):
+            shingles, bounds = shingle_sets(*text_bytes(part.column("text")), shingle_words)
+            owner, keys, deal, need = part_keys(shingles, bounds, percent)
+            now = keys % np.uint64(PART_TURNS) == turn
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys[now].view(np.int64)), part.column("__set").take(pa.array(owner[now])),
+                 pa.array(deal[now].astype(np.int8)), pa.array(need[now].astype(np.int32))],
+                names=["part", "__set", "deal", "need"])
+
+    same_part = Window.partitionBy("part").orderBy("__set")
+    return (
+        texts.mapInArrow(dealt, "part long, __set long, deal byte, need int")
+        .withColumns({"before": F.lag("__set").over(same_part), "after": F.lead("__set").over(same_part)})
+        .where("before <> __set or after <> __set").drop("before", "after"))
+
+
 def tile_links(members: DataFrame, shingle_words: int, percent: int, block_shingles: int) -> DataFrame:
     """Links ``a``, ``b`` between the sets of each cluster (``__set``, ``cluster``, ``band``, ``n``, ``text``)."""
     blocks_of = F.ceil(F.col("size") / block_shingles).cast("int")

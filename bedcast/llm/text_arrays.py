@@ -54,6 +54,16 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str, limit: int = BLOCK_BY
     pa.default_memory_pool().release_unused()
 
 
+def first_of_each(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The batches without rows whose whole-number key an earlier row of the task has."""
+    seen: set[int] = set()
+    for batch in batches:
+        keys, at = np.unique(batch.column(key).to_numpy(), return_index=True)
+        new = np.array([k not in seen for k in keys.tolist()], bool)
+        seen.update(keys[new].tolist())
+        yield batch.take(pa.array(np.sort(at[new])))
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str], limit: int = 8 << 20) -> Iterator[pa.Table]:
     """Tables of whole key groups of about ``limit`` bytes, from batches sorted by the keys."""
     held: list[pa.RecordBatch] = []
