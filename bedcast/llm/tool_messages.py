@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 #: Variant types that satisfy each type of a tool schema.
 TYPES = {
     "string": ["STRING"],
-    "integer": ["BIGINT"],
+    "integer": ["BIGINT", "DOUBLE", "DECIMAL"],  # with a whole value
     "number": ["BIGINT", "DOUBLE", "DECIMAL"],
     "boolean": ["BOOLEAN"],
     "array": ["ARRAY"],
@@ -16,6 +16,28 @@ TYPES = {
 }
 
 
+#: Parts of JSON text: strings, numbers, and all between them.
+JSON_PARTS = r'"(?:[^"\\]|\\.)*+"|-?[0-9][0-9.eE+-]*+|[^"0-9-]++'
+
+
+def canonical_number(number: Column) -> Column:
+    """One spelling for equal numbers, as plain digits where 38 digits can hold the value.
+
+    Other numbers are written as 64-bit floats: from 10**38 on, and fractions with more than 19 digits before or after the point.
+    """
+    fraction = F.length(F.regexp_extract(number, r"\.([0-9]*?)0*(?:[eE]|$)", 1))
+    exponent = F.coalesce(F.regexp_extract(number, "[eE](.+)$", 1).try_cast("int"), F.lit(0))
+    whole = F.when(fraction <= exponent, number.try_cast("decimal(38,0)").cast("string"))
+    plain = F.when(fraction - exponent <= 19, F.regexp_replace(number.try_cast("decimal(38,19)").cast("string"), r"(\.[0-9]*?)0+$", "$1"))
+    return F.coalesce(whole, F.when(fraction > exponent, plain), number.try_cast("double").cast("string"))
+
+
+def canonical_json(value: Column) -> Column:
+    """JSON text of a variant or struct, without white space and with one spelling for equal numbers."""
+    parts = F.regexp_extract_all(F.to_json(value), F.lit(JSON_PARTS), F.lit(0))
+    return F.array_join(F.transform(parts, lambda part: F.when(part.rlike("^[-0-9]"), canonical_number(part)).otherwise(part)), "")
+
+
 def _kind(value: Column) -> Column:
     """Leading type name of a JSON value, without its parameters."""
     return F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
@@ -34,7 +56,8 @@ def argument_errors(arguments: Column, parameters: Column) -> Column:
         lambda p: F.concat(F.lit("missing "), p["name"]))
     wrong = F.transform(
         F.filter(parameters, lambda p: value(p).isNotNull() & ~F.is_variant_null(value(p))
-                 & ~F.coalesce(F.array_contains(F.try_element_at(allowed, p["type"]), _kind(value(p))), F.lit(False))),
+                 & ~(F.coalesce(F.array_contains(F.try_element_at(allowed, p["type"]), _kind(value(p))), F.lit(False))
+                     & ((p["type"] != "integer") | canonical_json(value(p)).rlike("^-?[0-9]+$")))),
         lambda p: F.concat(F.lit("wrong type "), p["name"]))
     extra = F.transform(
         F.array_except(F.map_keys(given), F.transform(parameters, lambda p: p["name"])), lambda name: F.concat(F.lit("unknown "), name))
@@ -58,7 +81,8 @@ def link_tool_messages(messages: DataFrame, tools: DataFrame) -> DataFrame:
     ``status`` is ``ok``, ``invalid`` (see ``errors``), ``unanswered`` (a valid call without result) or ``orphan`` (a result
     whose identifier is null or names no call of its conversation; it keeps its own turn). If an identifier
     is used again in a conversation, results belong to its first call and the later calls are ``invalid``. Repeated
-    messages are kept. JSON objects have sorted keys and no white space; null fields are left out.
+    messages are kept. JSON objects have sorted keys and no white space, and equal
+    numbers are written alike (see ``canonical_number``); null fields are left out.
     """
     base = messages.select("conv_id", "turn", "role", "text", "tool_calls", "tool_call_id")
     is_result = F.col("role").eqNullSafe("tool")
@@ -82,7 +106,7 @@ def link_tool_messages(messages: DataFrame, tools: DataFrame) -> DataFrame:
         .withColumn("errors", F.concat(
             "errors", F.when(F.col("call_id").isNull(), F.array(F.lit("no identifier")))
             .when(F.col("first") != F.struct("turn", "call"), F.array(F.lit("identifier used before"))).otherwise(F.array().cast("array<string>")))))
-    call_json = F.to_json(F.struct(
+    call_json = canonical_json(F.struct(
         F.coalesce(F.col("arguments"), F.to_variant_object(F.struct(F.col("raw").alias("text")))).alias("arguments"),
         F.col("call_id").alias("id"), "name"))
     called = checked.select(

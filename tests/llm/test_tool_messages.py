@@ -39,3 +39,30 @@ def test_links(spark):
 
 def test_empty(spark):
     assert link_tool_messages(spark.createDataFrame([], MESSAGES), spark.createDataFrame([], TOOLS)).count() == 0
+
+
+def test_equal_numbers_are_written_alike(spark):
+    groups = {
+        "1": ["1", "1.0", "1e0", "10e-1"], "100": ["100", "1e2", "100.00"], "12345678901234567890": ["12345678901234567890"],
+        "10000000": ["1e7", "10000000"], "100000000000000000000": ["1e20", "100000000000000000000"], "0": ["0", "0.0", "-0.0", "0e5"],
+        "0.5": ["0.5", "5e-1", "0.50"], "0.00001": ["1e-5", "0.00001"], "-123456789.25": ["-123456789.25", "-1.2345678925e8"]}
+    texts = [(expected, text) for expected, same in groups.items() for text in same]
+    calls = [(i, 0, "assistant", None, [("a", "f", f'{{"n": [{text}, "1.0, 2e3 \\" 4.0"]}}'), ("b", "f", f'{{"whole":{text}}}')], None, "x")
+             for i, (_, text) in enumerate(texts)]
+    tools = spark.createDataFrame([("f", [("n", "array", False), ("whole", "integer", False)])], TOOLS)
+    found = link_tool_messages(spark.createDataFrame(calls, MESSAGES), tools).where("role = 'call'").collect()
+    assert len(found) == 2 * len(texts)
+    for r in found:
+        expected = texts[r["conv_id"]][0]
+        if r["call_id"] == "a":
+            assert r["json"] == f'{{"arguments":{{"n":[{expected},"1.0, 2e3 \\" 4.0"]}},"id":"a","name":"f"}}'
+        else:
+            assert r["errors"] == (["wrong type whole"] if "." in expected else [])
+
+
+def test_long_argument(spark):
+    text = 'line "1.0"\n' * 300_000
+    call = (1, 0, "assistant", None, [("a", "f", json.dumps({"q": text}))], None, "x")
+    tools = spark.createDataFrame([("f", [("q", "string", True)])], TOOLS)
+    row = link_tool_messages(spark.createDataFrame([call], MESSAGES), tools).where("role = 'call'").first()
+    assert json.loads(row["json"])["arguments"]["q"] == text and row["errors"] == []
