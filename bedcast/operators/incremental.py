@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from bedcast.operators.dimensions import bounded_broadcast
+from bedcast.operators.ordered import MAX_ROWS_PER_KEY
 from bedcast.operators.series import SERIES_KEY, master_table
 from bedcast.schemas import MASTER_COLUMNS
 
@@ -91,22 +92,28 @@ def merge_lines(spark: SparkSession, root: str, increment: DataFrame, files: Dat
     version, paths = current_buckets(spark, root)
     if not paths:
         written = master_table(inc).withColumn("bucket", bucket_of(buckets))
-        touched_buckets = None
+        touched_buckets = touched = None
     else:
         small_files = bounded_broadcast(files)
         current = _read_buckets(spark, paths)
-        replaced = current.join(small_files, "source_file", "left_semi")
-        touched = inc.select(*SERIES_KEY).unionByName(replaced.select(*SERIES_KEY)).distinct()
+        # The series that the increment touches, with as many lines as they may have. Every later step needs them.
+        stored = current.join(small_files.withColumn("touched", F.lit(True)), "source_file", "left").select(*SERIES_KEY, "touched")
+        touched = (inc.select(*SERIES_KEY, F.lit(True).alias("touched")).unionByName(stored).groupBy(*SERIES_KEY)
+                   .agg(F.max("touched").alias("touched"), F.count("*").alias("lines")).where("touched").persist())
         touched_buckets = sorted(r[0] for r in touched.select(bucket_of(buckets).alias("b")).distinct().collect())
         in_scope = _read_buckets(spark, {b: p for b, p in paths.items() if b in touched_buckets})
         kept = (in_scope.join(small_files, "source_file", "left_anti") if in_scope is not None
                 else spark.createDataFrame([], current.schema))
-        untouched = kept.join(touched, SERIES_KEY, "left_anti")
-        redo_lines = kept.join(touched, SERIES_KEY, "left_semi").select(*LINE_COLUMNS).unionByName(inc)
-        redone = master_table(redo_lines).withColumn("bucket", bucket_of(buckets))
+        touched_keys = bounded_broadcast(touched)
+        untouched = kept.join(touched_keys, SERIES_KEY, "left_anti")
+        redo_lines = kept.join(touched_keys, SERIES_KEY, "left_semi").select(*LINE_COLUMNS).unionByName(inc)
+        sliced = not touched.where(F.col("lines") > MAX_ROWS_PER_KEY).isEmpty()
+        redone = master_table(redo_lines, 0 if sliced else None).withColumn("bucket", bucket_of(buckets))
         written = untouched.select(*MASTER_COLUMNS, "bucket").unionByName(redone.select(*MASTER_COLUMNS, "bucket"))
     target = os.path.join(root, f"v{version + 1}")
     written.select(*MASTER_COLUMNS, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(target)
+    if touched is not None:
+        touched.unpersist()
     try:
         present = {r[0] for r in spark.read.parquet(target).select("bucket").distinct().collect()}
     except AnalysisException:

@@ -10,12 +10,13 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from bedcast.operators import incremental
 from bedcast.operators import readings as rd
 from bedcast.operators.extracts import kept_lines
 from bedcast.operators.incremental import merge_lines, read_master
 from bedcast.operators.series import master_table
 from bedcast.plans import streams
-from bedcast.schemas import OCCUPANCY_READINGS
+from bedcast.schemas import OCCUPANCY_EXTRACTS, OCCUPANCY_READINGS
 from bedcast.sources.tables import read_table
 from bedcast.streaming import readings as rs
 from bedcast.streaming.sources import landing_stream, run_to_end
@@ -83,6 +84,17 @@ def test_incremental_merge_equals_rebuild_and_is_idempotent(spark, small_dir):
     assert _same(read_master(spark, root), once)
 
 
+def test_merge_with_sliced_series_equals_rebuild(spark, small_dir, monkeypatch):
+    """A merge that finds a series too large for one task slices it, with the same result."""
+    monkeypatch.setattr(incremental, "MAX_ROWS_PER_KEY", 50)
+    raw = read_table(spark, small_dir, "occupancy_extracts")
+    root = os.path.join(tempfile.mkdtemp(prefix="merge-sliced-"), "master")
+    late = F.col("source_file").contains("2018")
+    for part in (raw.where(~late), raw.where(late)):
+        merged = merge_lines(spark, root, kept_lines(part), files=part.select("source_file"))
+    assert _same(merged, master_table(kept_lines(raw)).select(*merged.columns))
+
+
 def test_bounded_dedupe_state(spark, small_dir):
     """With a watermark delay, repeated deliveries are still removed and nothing else is lost."""
     readings = read_table(spark, small_dir, "occupancy_readings").withColumn(
