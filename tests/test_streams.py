@@ -95,6 +95,27 @@ def test_merge_with_sliced_series_equals_rebuild(spark, small_dir, monkeypatch):
     assert _same(merged, master_table(kept_lines(raw)).select(*merged.columns))
 
 
+def test_waiting_files_take_one_merge(spark, tmp_path):
+    """Files that wait together are merged at once, and the last delivery of a file counts (made-up lines)."""
+    landing, store = tmp_path / "in", str(tmp_path / "store")
+    landing.mkdir()
+
+    def deliver(number, file, occupancy):
+        rows = [(i, f"2019-01-{i:02d}", "Org", "Shelter", "1 Main St", "Toronto", "ON", None, "House", "Program", "Men", occupancy, 9, file) for i in (1, 2)]
+        spark.createDataFrame(rows, OCCUPANCY_EXTRACTS).coalesce(1).write.parquet(str(tmp_path / f"out{number}"))
+        target = landing / f"{9 - number}.parquet"  # names tell nothing about the order
+        shutil.copyfile(next((tmp_path / f"out{number}").glob("part-*")), target)
+        os.utime(target, (1_700_000_000 + number, 1_700_000_000 + number))
+
+    deliver(0, "a.csv", 1)
+    deliver(1, "b.csv", 2)
+    deliver(2, "a.csv", 3)
+    master = streams.run_extract_stream(spark, str(landing), store)
+    assert sorted(tuple(r) for r in master.select("source_file", "row_id", "occupancy").collect()) == [
+        ("a.csv", 1, 3), ("a.csv", 2, 3), ("b.csv", 1, 2), ("b.csv", 2, 2)]
+    assert incremental.current_buckets(spark, os.path.join(store, "master"))[0] == 1
+
+
 def test_bounded_dedupe_state(spark, small_dir):
     """With a watermark delay, repeated deliveries are still removed and nothing else is lost."""
     readings = read_table(spark, small_dir, "occupancy_readings").withColumn(
