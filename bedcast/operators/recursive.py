@@ -28,11 +28,12 @@ def window_mean(w: Column) -> Column:
 def last_inputs(lines: DataFrame, inputs: int = INPUTS) -> DataFrame:
     """Per series with at least ``inputs`` lines: its last date and its last ``inputs`` occupancies, oldest first.
 
-    Each partition passes on at most ``inputs`` lines of a series (Spark limits ranked groups before the
-    shuffle), so a very large series needs no special care.
+    The lines are dealt by series before they are sorted. A file's lines compress so well that one input split can
+    hold many millions of them, too many for one task to sort.
     """
     newest = Window.partitionBy(*SERIES_KEY).orderBy(*[F.col(c).desc() for c in SERIES_ORDER])
-    ranked = lines.select(*SERIES_KEY, *SERIES_ORDER, "occupancy").withColumn("age", F.row_number().over(newest))
+    dealt = lines.select(*SERIES_KEY, *SERIES_ORDER, "occupancy").repartition(*SERIES_KEY)
+    ranked = dealt.withColumn("age", F.row_number().over(newest))
     rows = F.array_sort(F.collect_list(F.struct((-F.col("age")).alias("at"), F.col("occupancy").cast("double").alias("x"))))
     last = ranked.where(F.col("age") <= inputs).groupBy(*SERIES_KEY).agg(F.max("date").alias("last_date"), rows.alias("rows"))
     return last.where(F.size("rows") >= inputs).select(*SERIES_KEY, "last_date", F.col("rows.x").alias("w"))
