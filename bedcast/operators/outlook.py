@@ -29,7 +29,8 @@ def week_ahead(lines: DataFrame, as_of: dt.date, nights: int = NIGHTS) -> DataFr
     known = lines.where(F.col("date") <= F.lit(as_of))
     order = F.struct(*SERIES_ORDER)
     site = F.struct("sector", "shelter_address", "shelter_postal_code")
-    about = known.groupBy(*SERIES_KEY).agg(
+    columns = {*SERIES_KEY, *SERIES_ORDER, "capacity", "sector", "shelter_address", "shelter_postal_code"}
+    about = known.select(*sorted(columns)).repartition(*SERIES_KEY).groupBy(*SERIES_KEY).agg(
         F.max("date").alias("last"), F.max_by(site, order).alias("site"),
         F.max_by("capacity", F.when(F.col("capacity") > 0, order)).alias("capacity"))
     about = about.where((F.col("last") > F.lit(as_of - dt.timedelta(days=7))) & (F.col("capacity") > 0))

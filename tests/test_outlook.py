@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from bedcast.operators.outlook import reallocation_plan, week_ahead
+from bedcast.operators.recursive import last_inputs
+from bedcast.plans.common import occupancy_lines
 from bedcast.plans.outlook import BEDS_MOVED_BY_NIGHT, bed_reallocation_plan
 from tests.conftest import assert_same_rows
 
@@ -59,3 +61,16 @@ def test_week_ahead_of_an_earlier_day_ignores_later_lines(spark):
     assert found == week_ahead(lines.where(F.col("date") <= as_of), as_of).orderBy("program_name", "night").collect()
     assert found[0]["forecast"] == 15.0
     assert week_ahead(lines, day + dt.timedelta(days=30)).count() == 0
+
+
+def test_lines_are_dealt_by_series_before_any_sort(spark, small_dir, capsys):
+    """An input split can hold more lines than one task can sort, so no sort stands before the first exchange."""
+    lines = occupancy_lines(spark, small_dir)
+    for frame in (last_inputs(lines), week_ahead(lines, dt.date(2020, 12, 31))):
+        frame.explain()
+        plan = capsys.readouterr().out.split("\n")
+        scans = [i for i, line in enumerate(plan) if "FileScan" in line]
+        assert scans
+        for scan in scans:
+            above = next(i for i in range(scan, 0, -1) if "Exchange" in plan[i])
+            assert not any("Sort" in line for line in plan[above:scan])
