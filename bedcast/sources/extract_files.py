@@ -40,9 +40,9 @@ _CSV_OPTIONS = {
 
 
 def write_extract_files(df: DataFrame, folder: str) -> list[str]:
-    """Write extract lines as headed CSV, one folder per source_file; returns the folders written."""
+    """Write extract lines as headed CSV (gzip), one folder per source_file; returns the folders written."""
     out = df.select(*[F.col(c).cast("string").alias(h) for h, c in EXTRACT_HEADERS.items()], "source_file")
-    out.write.mode("overwrite").options(**_CSV_OPTIONS).partitionBy("source_file").csv(folder)
+    out.write.mode("overwrite").options(**_CSV_OPTIONS, compression="gzip").partitionBy("source_file").csv(folder)
     names = [r[0] for r in df.select("source_file").distinct().collect()]
     return [os.path.join(folder, f"source_file={n}") for n in sorted(names)]
 
