@@ -7,7 +7,8 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from bedcast.operators.dimensions import bounded_broadcast
-from bedcast.operators.ordered import _halo_sources, look_back, look_back_auto
+from bedcast.operators.ordered import _halo_sources, look_back, look_back_auto, neighbourhood, whole_window
+from bedcast.operators.scaling import fit_step_scaler, fit_weighted_scaler
 
 
 def test_halo_sources_walk_back_until_enough_rows():
@@ -44,3 +45,21 @@ def test_bounded_broadcast_respects_the_limit(spark, capsys):
         assert "BroadcastHashJoin" not in capsys.readouterr().out
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_rows_are_weighted_by_the_windows_that_hold_them(spark):
+    """Scaling rows by their number of windows gives the scaler of the windows, whether a key is sliced or not."""
+    rows = [(None if k == "none" else k, i, [float(i * i % 17), 4.1, float(i)]) for k, n in (("hot", 150), ("a", 5), ("none", 9)) for i in range(n)]
+    df = spark.createDataFrame(rows, "k string, t int, feat array<double>")
+    found = []
+    for limit in (None, 0):
+        placed, w, sliced = neighbourhood(df, ["k"], ["t"], 4, 4, limit)
+        assert sliced == (limit == 0)
+        ends = (F.col("position") >= 4) & (F.col("t") % 3 > 0)
+        weighted = placed.select("feat", "__halo", F.sum(ends.cast("int")).over(w.rowsBetween(1, 4)).alias("n")).where(~F.col("__halo"))
+        windows = placed.withColumn("steps", whole_window("feat", 4, w)).where(~F.col("__halo") & ends)
+        assert windows.count() == 98 + 1 + 4
+        for got, expected in zip(fit_weighted_scaler(weighted, "feat", "n"), fit_step_scaler(windows, "steps", 3), strict=True):
+            assert all(abs(x - y) < 1e-9 for x, y in zip(got, expected))
+        found.append(Counter((r["k"], r["position"], str(r["steps"])) for r in windows.collect()))
+    assert found[0] == found[1]
