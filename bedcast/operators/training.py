@@ -29,10 +29,10 @@ def relative_inputs(windows: DataFrame, steps: int) -> DataFrame:
     ``target`` = label - last. A prediction is ``last + model output``.
     """
     last = F.element_at("inputs", steps)
-    rel = F.transform(F.slice("inputs", 1, steps - 1), lambda x: x - last)
+    rel = [F.element_at("inputs", i) - last for i in range(1, steps)]
     return windows.select(
         "*", last.alias("last"),
-        array_to_vector(F.concat(rel, F.array(last))).alias("raw_features"),
+        array_to_vector(F.array(*rel, last)).alias("raw_features"),
         (F.col("label") - last).alias("target"),
     )
 
@@ -81,12 +81,10 @@ def load_model(spark: SparkSession, folder: str) -> tuple[PipelineModel, dict]:
     return PipelineModel.load(os.path.join(folder, "model")), meta
 
 
-def same_predictions(a: DataFrame, b: DataFrame, key: list[str]) -> bool:
-    """True when two scored tables give the same prediction for every key."""
-    x = a.select(*key, F.col("prediction").alias("pa"))
-    y = b.select(*key, F.col("prediction").alias("pb"))
-    diff = x.join(y, key, "full_outer").where(~F.col("pa").eqNullSafe(F.col("pb")))
-    return diff.isEmpty()
+def same_predictions(a: PipelineModel, b: PipelineModel, rows: DataFrame) -> bool:
+    """True when two models give the same prediction for every row; both score a row where it lies."""
+    scored = a.transform(rows).select("raw_features", F.col("prediction").alias("other"))
+    return b.transform(scored).where(~F.col("prediction").eqNullSafe(F.col("other"))).isEmpty()
 
 
 def loss_history(model: PipelineModel, rows: DataFrame) -> list[float] | None:

@@ -43,7 +43,7 @@ def network_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     tr.save_model(spark, model, folder, features, history)
     scored = tr.predict(model, windows)
     reloaded, _ = tr.load_model(spark, folder)
-    if not tr.same_predictions(scored, tr.predict(reloaded, windows), ["window_index"]):
+    if not tr.same_predictions(model, reloaded, windows):
         raise RuntimeError("reloaded network model scores differently")
     return tr.split_metrics(scored)
 
@@ -71,9 +71,9 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        "mae double, rmse double, r2 double")
 
 
-def shelter_windows(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+def shelter_windows(spark: SparkSession, tables_dir: str, seed: int = 42, lines: DataFrame | None = None) -> DataFrame:
     """Labelled thirty-step shelter windows (missing inputs 0) with the seeded train / test split."""
-    w = seq.occupancy_windows(occupancy_lines(spark, tables_dir)).where(F.col("label").isNotNull())
+    w = seq.occupancy_windows(occupancy_lines(spark, tables_dir) if lines is None else lines).where(F.col("label").isNotNull())
     w = w.select("shelter_name", "position", "target_date",
                  F.transform("window", lambda x: F.coalesce(x.cast("double"), F.lit(0.0))).alias("inputs"),
                  F.col("label").cast("double").alias("label"))
@@ -86,19 +86,20 @@ def shelter_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     Saved: the pipeline, the ordered feature list and the label codes of the shelters; the
     reloaded model must score the test windows identically.
     """
-    windows = save_table(spark, tr.relative_inputs(shelter_windows(spark, tables_dir), SHELTER_STEPS),
-                         "shelter-windows")
+    used = ["shelter_name", *seq.SHELTER_ORDER, "organization_name", "sector", "occupancy"]
+    lines = save_table(spark, occupancy_lines(spark, tables_dir).select(*used), "shelter-lines")  # dates are parsed once
+    windows = tr.relative_inputs(save_table(spark, shelter_windows(spark, tables_dir, lines=lines), "shelter-windows"), SHELTER_STEPS)
     model = tr.pipeline("linear").fit(windows.where(F.col("split") == "train"))
     folder = fresh_folder(spark, "shelter-model")
     features = [f"step_{i}_minus_last" for i in range(1, SHELTER_STEPS)] + ["last_step"]
     tr.save_model(spark, model, folder, features)
-    fit_label_codes(occupancy_lines(spark, tables_dir)).write.mode("overwrite").parquet(
+    fit_label_codes(lines).write.mode("overwrite").parquet(
         os.path.join(folder, "label_codes"))
-    scored = tr.predict(model, windows)
+    # Saved, so that the model scores each window once and not once for each error measure.
+    scored = save_table(spark, tr.predict(model, windows).select("split", "label", "prediction"), "shelter-scores")
     test = windows.where(F.col("split") == "test")
     reloaded, meta = tr.load_model(spark, folder)
-    if meta["features"] != features or not tr.same_predictions(
-            tr.predict(model, test), tr.predict(reloaded, test), ["shelter_name", "position"]):
+    if meta["features"] != features or not tr.same_predictions(model, reloaded, test):
         raise RuntimeError("reloaded shelter model scores differently")
     return tr.split_metrics(scored)
 
