@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bedcast.functions.text import strip_ws
+from bedcast.operators.ordered import dealt_by_key
 from bedcast.operators.recursive import forecast_steps, last_inputs
 from bedcast.operators.series import SERIES_KEY, SERIES_ORDER
 
@@ -30,7 +31,7 @@ def week_ahead(lines: DataFrame, as_of: dt.date, nights: int = NIGHTS) -> DataFr
     order = F.struct(*SERIES_ORDER)
     site = F.struct("sector", "shelter_address", "shelter_postal_code")
     columns = {*SERIES_KEY, *SERIES_ORDER, "capacity", "sector", "shelter_address", "shelter_postal_code"}
-    about = known.select(*sorted(columns)).repartition(*SERIES_KEY).groupBy(*SERIES_KEY).agg(
+    about = dealt_by_key(known.select(*sorted(columns)), SERIES_KEY).groupBy(*SERIES_KEY).agg(
         F.max("date").alias("last"), F.max_by(site, order).alias("site"),
         F.max_by("capacity", F.when(F.col("capacity") > 0, order)).alias("capacity"))
     about = about.where((F.col("last") > F.lit(as_of - dt.timedelta(days=7))) & (F.col("capacity") > 0))

@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bedcast.operators.ordered import dealt_by_key
 from bedcast.operators.series import SERIES_KEY, SERIES_ORDER
 
 STEPS = 7
@@ -32,7 +33,7 @@ def last_inputs(lines: DataFrame, inputs: int = INPUTS) -> DataFrame:
     hold many millions of them, too many for one task to sort.
     """
     newest = Window.partitionBy(*SERIES_KEY).orderBy(*[F.col(c).desc() for c in SERIES_ORDER])
-    dealt = lines.select(*SERIES_KEY, *SERIES_ORDER, "occupancy").repartition(*SERIES_KEY)
+    dealt = dealt_by_key(lines.select(*SERIES_KEY, *SERIES_ORDER, "occupancy"), SERIES_KEY)
     ranked = dealt.withColumn("age", F.row_number().over(newest))
     rows = F.array_sort(F.collect_list(F.struct((-F.col("age")).alias("at"), F.col("occupancy").cast("double").alias("x"))))
     last = ranked.where(F.col("age") <= inputs).groupBy(*SERIES_KEY).agg(F.max("date").alias("last_date"), rows.alias("rows"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bedcast.operators import outlook
 from bedcast.operators.geo import assign_areas
+from bedcast.operators.series import SERIES_KEY, SERIES_ORDER
 from bedcast.plans.common import occupancy_lines
 from bedcast.plans.geo import GEO_CTE, area_model
 from bedcast.plans.sql import LINES_CTE
@@ -17,7 +18,8 @@ from bedcast.sources.files import save_table
 
 def _week_ahead(spark: SparkSession, tables_dir: str, as_of: dt.date | None) -> DataFrame:
     """Forecasts of the seven nights after ``as_of``, by default the latest date of the extracts."""
-    lines = occupancy_lines(spark, tables_dir)
+    used = [*SERIES_KEY, *SERIES_ORDER, "occupancy", "capacity", "sector", "shelter_address", "shelter_postal_code"]
+    lines = save_table(spark, occupancy_lines(spark, tables_dir).select(*used), "program-lines")  # dates are parsed once
     as_of = as_of or lines.agg(F.max("date")).first()[0] or dt.date.today()
     return outlook.week_ahead(lines, as_of)
 

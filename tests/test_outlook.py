@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bedcast.operators.outlook import reallocation_plan, week_ahead
+from bedcast.operators.ordered import dealt_by_key
 from bedcast.operators.recursive import last_inputs
 from bedcast.plans.common import occupancy_lines
 from bedcast.plans.outlook import BEDS_MOVED_BY_NIGHT, bed_reallocation_plan
@@ -74,3 +75,9 @@ def test_lines_are_dealt_by_series_before_any_sort(spark, small_dir, capsys):
         for scan in scans:
             above = next(i for i in range(scan, 0, -1) if "Exchange" in plan[i])
             assert not any("Sort" in line for line in plan[above:scan])
+
+
+def test_a_task_sorts_a_bounded_number_of_rows(spark):
+    df = dealt_by_key(spark.range(1000), ["id"], rows_per_task=20)
+    sizes = [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) >= 45 and max(sizes) < 60
